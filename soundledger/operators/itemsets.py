@@ -1,0 +1,56 @@
+"""Frequent itemsets by level-wise (Apriori) search over distributed baskets.
+
+Level k+1 extends each basket's frequent k-sets by the basket's frequent
+items above the set's largest element, counts the new sets and keeps the
+frequent ones. Support is anti-monotone, so extending only frequent sets
+loses nothing and every subset of a returned set is returned.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from soundledger.sources.workspace import ensure_checkpoints
+
+
+def frequent_itemsets(items: DataFrame, basket: str, item: str, min_support: float,
+                      max_size: int | None = None) -> DataFrame:
+    """All non-empty item sets in at least ``min_support`` of the baskets.
+
+    ``items`` holds distinct (basket, item) rows. Output: ``items`` (array,
+    ascending), ``size``, ``baskets`` and ``support``.
+    """
+    spark = items.sparkSession
+    ensure_checkpoints(spark)
+    items = items.select(F.col(basket).alias("basket"), F.col(item).alias("item")).checkpoint()
+    n_baskets = items.select("basket").distinct().count()
+    if n_baskets == 0:
+        return items.select(F.array("item").alias("items"), F.lit(1).alias("size"),
+                            F.lit(0).cast("bigint").alias("baskets"), F.lit(0.0).alias("support")).limit(0)
+    need = F.lit(float(min_support) * n_baskets)
+
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= need)
+    frequent = items.join(counts.select("item"), "item", "left_semi").checkpoint()
+    level = frequent.select("basket", F.array("item").alias("items"), F.col("item").alias("_last"))
+    found = [counts.select(F.array("item").alias("items"), F.lit(1).alias("size"), "baskets")]
+    size = 1
+    while max_size is None or size < max_size:
+        size += 1
+        grown = (
+            level.join(frequent.withColumnRenamed("item", "_next"), "basket")
+            .where(F.col("_next") > F.col("_last"))
+            .select("basket", F.concat("items", F.array("_next")).alias("items"), F.col("_next").alias("_last"))
+        )
+        kept = (
+            grown.groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
+            .where(F.col("baskets") >= need).checkpoint()
+        )
+        if kept.limit(1).count() == 0:
+            break
+        found.append(kept.select("items", F.lit(size).alias("size"), "baskets"))
+        level = grown.join(kept.select("items"), "items", "left_semi").checkpoint()
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out.withColumn("support", F.col("baskets") / F.lit(float(n_baskets)))
