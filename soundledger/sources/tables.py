@@ -1,0 +1,141 @@
+"""Stored tables with atomic commits, for jobs that update tables in place.
+
+A ``TableFolder`` holds several Parquet tables and one commit log. Data files
+are written first to a fresh folder nobody reads; a change becomes visible
+only when a numbered commit file naming every table's schema and files is
+created, which fails if another writer took that number. A job that dies
+before its commit leaves the previous state untouched, so it can be rerun.
+
+A table may be split into buckets (for example ranges of invoice ids); an
+update then rewrites only the buckets it touches and keeps the others' files.
+Schema changes are commits too: adding a column rewrites no data, and older
+files read the new column as null.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@dataclass
+class TableState:
+    schema: str  # JSON of the StructType
+    parts: dict[str, list[str]] = field(default_factory=dict)  # bucket -> data folders
+
+    def struct(self) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.schema))
+
+
+class TableFolder:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # commit log
+    def _commit_path(self, n: int) -> str:
+        return f"{self.root}/_commits/{n:010d}.json"
+
+    def version(self) -> int:
+        d = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(d):
+            return 0
+        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
+        nums = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
+        return max(nums, default=0)
+
+    def _load(self, n: int) -> dict:
+        if n == 0:
+            return {"tables": {}, "meta": {}}
+        stream = self._fs.open(self._Path(self._commit_path(n)))
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = []
+        line = reader.readLine()
+        while line is not None:
+            text.append(line)
+            line = reader.readLine()
+        reader.close()
+        return json.loads("\n".join(text))
+
+    def snapshot(self) -> dict:
+        return self._load(self.version())
+
+    def meta(self) -> dict:
+        return self.snapshot().get("meta", {})
+
+    def state(self, name: str) -> TableState | None:
+        t = self.snapshot()["tables"].get(name)
+        return TableState(t["schema"], t["parts"]) if t else None
+
+    def commit(self, changes: dict[str, TableState], meta: dict | None = None, expect: int | None = None) -> int:
+        """Publish new states for some tables in one atomic step."""
+        base = self.version() if expect is None else expect
+        snap = self._load(base)
+        for name, st in changes.items():
+            snap["tables"][name] = {"schema": st.schema, "parts": st.parts}
+        if meta is not None:
+            snap["meta"] = meta
+        out = self._fs.create(self._Path(self._commit_path(base + 1)), False)
+        out.write(bytearray(json.dumps(snap, sort_keys=True).encode("utf-8")))
+        out.close()
+        return base + 1
+
+    # data
+    def stage(self, df: DataFrame, bucket: F.Column | None = None) -> dict[str, list[str]]:
+        """Write a DataFrame's files to a fresh folder; returns bucket -> folders."""
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        if bucket is None:
+            df.write.mode("errorifexists").parquet(folder)
+            return {"all": [folder]}
+        staged = df.withColumn("_bucket", bucket.cast("string"))
+        staged.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        present = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder))]
+        keys = [n.split("=", 1)[1] for n in present if n.startswith("_bucket=")]
+        return {k: [f"{folder}/_bucket={k}"] for k in keys}
+
+    def read(self, name: str, state: TableState | None = None) -> DataFrame:
+        st = state or self.state(name)
+        if st is None:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        schema = st.struct()
+        paths = [p for ps in st.parts.values() for p in ps]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_buckets(self, name: str, keys: list[str]) -> DataFrame:
+        st = self.state(name)
+        paths = [p for k in keys for p in st.parts.get(k, [])]
+        if not paths:
+            return self.spark.createDataFrame([], st.struct())
+        return self.spark.read.schema(st.struct()).parquet(*paths)
+
+    def overwrite(self, name: str, df: DataFrame, bucket: F.Column | None = None, meta: dict | None = None) -> int:
+        parts = self.stage(df, bucket)
+        return self.commit({name: TableState(df.schema.json(), parts)}, meta)
+
+    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> int:
+        st = self.state(name) or TableState(df.schema.json(), {})
+        parts = self.stage(df)
+        merged = {k: list(v) for k, v in st.parts.items()}
+        merged.setdefault("all", []).extend(parts["all"])
+        return self.commit({name: TableState(st.schema, merged)}, meta)
+
+    def add_column(self, name: str, column: str, data_type: str) -> bool:
+        """Add a nullable column to the table's schema; False if it exists."""
+        st = self.state(name)
+        schema = st.struct()
+        if any(f.name.lower() == column.lower() for f in schema.fields):
+            return False
+        new = T.StructType(schema.fields + [T.StructField(column, T._parse_datatype_string(data_type), True)])
+        self.commit({name: TableState(new.json(), st.parts)})
+        return True
