@@ -1 +1,75 @@
-"""Placeholder, filled in below."""
+"""The two question sets of the original analysis, run end to end.
+
+Each question's report is computed from the raw tables and written as its
+own table; the returned DataFrame lists the questions with the rows written.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from soundledger.plans import customers, geography, quality, retention, sales
+from soundledger.plans import affinity
+from soundledger.sources.store import Store
+from soundledger.sources.tables import TableFolder
+from soundledger.sources.workspace import new_run_dir
+
+OBJECTIVE: tuple[tuple[str, Callable[[Store], DataFrame]], ...] = (
+    ("null_audit", quality.null_audit),
+    ("duplicate_audit", quality.duplicate_audit),
+    ("top_selling_tracks", sales.top_selling_tracks),
+    ("customer_distribution", geography.customer_distribution),
+    ("revenue_by_location", geography.revenue_by_location),
+    ("top_customers_by_country", customers.top_customers_by_country),
+    ("top_track_per_customer", customers.top_track_per_customer),
+    ("purchase_frequency", customers.purchase_frequency),
+    ("average_order_value", customers.average_order_value),
+    ("churn_rate", retention.churn_rate),
+    ("genre_artist_sales_share", sales.genre_artist_sales_share),
+    ("multi_genre_customers", customers.multi_genre_customers),
+    ("genre_sales_rank", sales.genre_sales_rank),
+    ("purchase_gap_customers", retention.purchase_gap_customers),
+)
+
+SUBJECTIVE: tuple[tuple[str, Callable[[Store], DataFrame]], ...] = (
+    ("top_albums", sales.top_albums),
+    ("genre_units_abroad", sales.genre_units_abroad),
+    ("genre_units_home", sales.genre_units_home),
+    ("first_purchase", customers.first_purchase),
+    ("loyalty_segments", customers.loyalty_segments),
+    ("genre_pairs", affinity.genre_pairs),
+    ("artist_pairs", affinity.artist_pairs),
+    ("album_pairs", affinity.album_pairs),
+    ("regional_behavior", geography.regional_behavior),
+    ("regional_churn", retention.regional_churn),
+    ("customer_risk_profile", retention.customer_risk_profile),
+    ("customer_lifetime_value", retention.customer_lifetime_value),
+    ("add_release_year_column", quality.add_release_year_column),
+    ("country_spend_profile", geography.country_spend_profile),
+)
+
+
+def run_questions(spark: SparkSession, store: Store, questions, target: str) -> DataFrame:
+    """Write each question's result to ``target`` and list what was written."""
+    folder = TableFolder(spark, target)
+    listed = []
+    for position, (name, report) in enumerate(questions, start=1):
+        folder.overwrite(name, report(store))
+        listed.append(folder.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(position).alias("question"), F.lit(name).alias("report"), "rows",
+            F.lit(f"{target}/{name}").alias("table")))
+    out = listed[0]
+    for part in listed[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def objective_report_job(spark: SparkSession, path: str) -> DataFrame:
+    return run_questions(spark, Store.read(spark, path), OBJECTIVE, new_run_dir(spark, "objective_report"))
+
+
+def subjective_report_job(spark: SparkSession, path: str) -> DataFrame:
+    return run_questions(spark, Store.read(spark, path), SUBJECTIVE, new_run_dir(spark, "subjective_report"))
