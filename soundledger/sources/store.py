@@ -48,9 +48,20 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def _field(spec: str) -> T.StructField:
+    name, kind = spec.strip().split(" ", 1)
+    simple = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+              "timestamp_ntz": T.TimestampNTZType()}
+    if kind in simple:
+        return T.StructField(name, simple[kind], True)
+    precision, scale = kind[len("decimal("):-1].split(",")
+    return T.StructField(name, T.DecimalType(int(precision), int(scale)), True)
+
+
 def schema_of(table: str) -> T.StructType:
-    """The declared schema of one store table."""
-    return T._parse_datatype_string(SCHEMAS[table])
+    """The declared schema of one store table; every field is nullable so
+    that audits can see missing values."""
+    return T.StructType([_field(c) for c in SCHEMAS[table].split(", ")])
 
 
 class SchemaMismatch(ValueError):
@@ -58,18 +69,21 @@ class SchemaMismatch(ValueError):
 
 
 def read_table(spark: SparkSession, path: str, table: str, strict: bool = True) -> DataFrame:
-    """Read one table's Parquet files and check them against the declared schema.
+    """Read one table's Parquet files.
 
-    Only the Parquet footers are read here; the scan itself stays lazy, so
-    filters and column pruning still reach the files.
+    ``strict`` compares the files' own schema (from the Parquet footers) with
+    the declared one and fails on any difference; otherwise the declared
+    schema is applied without inferring anything. Either way the scan stays
+    lazy, so filters and column pruning still reach the files.
     """
+    expected = schema_of(table)
+    if not strict:
+        return spark.read.schema(expected).parquet(path)
     df = spark.read.parquet(path)
-    if strict:
-        expected = schema_of(table)
-        found = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        wanted = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-        if found != wanted:
-            raise SchemaMismatch(f"{table} at {path}: expected {wanted}, found {found}")
+    found = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    wanted = [(f.name, f.dataType.simpleString()) for f in expected.fields]
+    if found != wanted:
+        raise SchemaMismatch(f"{table} at {path}: expected {wanted}, found {found}")
     return df
 
 
@@ -87,8 +101,9 @@ class Store:
     invoice_line: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, strict: bool = True) -> "Store":
-        """Load the tables from ``root/<table>.parquet``."""
+    def read(cls, spark: SparkSession, root: str, strict: bool = False) -> "Store":
+        """Load the tables from ``root/<table>.parquet`` with their declared
+        schemas (``strict`` also checks each file's schema first)."""
         root = root.rstrip("/")
         return cls(**{t: read_table(spark, f"{root}/{t}.parquet", t, strict) for t in TABLES})
 
