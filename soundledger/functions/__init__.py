@@ -3,6 +3,8 @@
 from soundledger.functions.expressions import (
     MONEY,
     full_name,
+    hour_start,
+    micros_between,
     months_before,
     month_start,
     percent,
@@ -15,6 +17,8 @@ from soundledger.functions.expressions import (
 __all__ = [
     "MONEY",
     "full_name",
+    "hour_start",
+    "micros_between",
     "months_before",
     "month_start",
     "percent",

@@ -53,3 +53,20 @@ def months_before(ts: Column, months: int) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the calendar month, as a date."""
     return F.trunc(F.to_date(ts), "month")
+
+
+def hour_start(ts: Column) -> Column:
+    """The timestamp truncated to its hour, computed on the wall-clock value
+    so that the session time zone plays no part."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
+def _micro_of_day(ts: Column) -> Column:
+    return (F.hour(ts).cast("bigint") * 3_600_000_000 + F.minute(ts).cast("bigint") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint"))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock values, no time zone)."""
+    return (F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86_400_000_000
+            + _micro_of_day(end) - _micro_of_day(start))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundledger.functions import MONEY, month_start, percent
+from soundledger.functions import MONEY, micros_between, month_start, percent
 from soundledger.plans.common import store_job
 from soundledger.sources.store import Store
 
@@ -75,7 +75,7 @@ def late_arrival_report(store: Store, hours: int = 24) -> DataFrame:
     """Per billing country and invoice month, over all raw invoice rows: rows,
     rows recorded more than ``hours`` after their invoice time, and the
     largest delay in hours."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("recorded_at"))
+    delay = micros_between(F.col("invoice_date"), F.col("recorded_at"))
     return (
         store.invoice.withColumn("_delay", delay)
         .groupBy("billing_country", month_start("invoice_date").alias("month"))

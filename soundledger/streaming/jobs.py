@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from soundledger.functions import MONEY
+from soundledger.functions import MONEY, hour_start
 from soundledger.plans.maintenance import INVOICE_BUCKET_WIDTH, invoice_bucket, upsert_invoices
 from soundledger.sources.store import current_versions, schema_of
 from soundledger.sources.tables import TableFolder, TableState
@@ -108,7 +108,7 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
         if _once(folder, batch_id, "hourly"):
             return
         if folder.state("seen_invoices") is None:
-            hours0 = batch.select("billing_country", F.date_trunc("hour", "invoice_date").alias("hour"),
+            hours0 = batch.select("billing_country", hour_start(F.col("invoice_date")).alias("hour"),
                                   F.col("total").cast(MONEY).alias("revenue"),
                                   F.lit(0).cast("bigint").alias("invoices")).limit(0)
             folder.commit({"seen_invoices": TableState(batch.select("invoice_id").schema.json(), {}),
@@ -117,22 +117,23 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
         meta = folder.meta()
         base = folder.version()
         last_at, max_lt, max_eq = meta.get("last_at"), meta.get("max_lt"), meta.get("max_eq")
-        rows = batch.select("invoice_id", "billing_country", "invoice_date", "total", "recorded_at",
-                            F.unix_micros(F.col("recorded_at").cast("timestamp")).alias("_r"))
+        rows = batch.select("invoice_id", "billing_country", "invoice_date", "total", "recorded_at")
         # Rows carried in from earlier batches that were recorded strictly before this row.
         if last_at is None:
             carried = F.lit(None).cast("timestamp_ntz")
         else:
             carried = F.when(F.col("recorded_at") > ts(last_at), F.greatest(ts(max_lt), ts(max_eq))).otherwise(ts(max_lt))
-        # Running maximum over strictly earlier rows of this batch; a micro-batch is bounded
-        # by the trigger, so one ordered window per batch stays bounded.
-        earlier = Window.orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
-        marked = rows.withColumn("_wm", F.greatest(F.max("invoice_date").over(earlier), carried) - delay)
+        # Running maximum over strictly earlier arrival times of this batch: one row per
+        # distinct recorded_at, and a micro-batch is bounded by the trigger.
+        per_time = rows.groupBy("recorded_at").agg(F.max("invoice_date").alias("_m"))
+        earlier = Window.orderBy("recorded_at").rowsBetween(Window.unboundedPreceding, -1)
+        prefix = per_time.select("recorded_at", F.max("_m").over(earlier).alias("_before"))
+        marked = rows.join(prefix, "recorded_at").withColumn("_wm", F.greatest("_before", carried) - delay)
         first = Window.partitionBy("invoice_id").orderBy("recorded_at")
         fresh = marked.join(folder.read("seen_invoices"), "invoice_id", "left_anti").withColumn(
             "_first", F.row_number().over(first) == 1)
         kept = fresh.where(F.col("_first") & (F.col("_wm").isNull() | (F.col("invoice_date") >= F.col("_wm"))))
-        added = kept.groupBy("billing_country", F.date_trunc("hour", "invoice_date").alias("hour")).agg(
+        added = kept.groupBy("billing_country", hour_start(F.col("invoice_date")).alias("hour")).agg(
             F.sum("total").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("invoices"))
         open_rows = folder.read("hourly_open").unionByName(added).groupBy("billing_country", "hour").agg(
             F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("invoices").cast("bigint").alias("invoices"))
