@@ -11,6 +11,7 @@ from soundledger.operators.ranking import global_row_number, ntile_from_position
 from soundledger.operators.sequence import sequence_neighbours
 from soundledger.plans.common import genres, invoice_lines, lines, store_job, tracks
 from soundledger.sources.store import Store
+from soundledger.sources.workspace import ensure_checkpoints
 
 
 def buyer_facts(store: Store) -> DataFrame:
@@ -240,20 +241,22 @@ def rfm_segments(store: Store) -> DataFrame:
     Positions come from a distributed sort, not a single-task window.
     """
     facts = buyer_facts(store)
-    end = facts.agg(F.to_date(F.max("last_invoice_at"))).scalar()
+    ensure_checkpoints(facts.sparkSession)
+    # One row per buyer, materialised once: the scalars and all three sorts read it.
+    facts = facts.checkpoint()
+    end, n = facts.agg(F.to_date(F.max("last_invoice_at")), F.count(F.lit(1))).first()
     base = facts.select(
         "customer_id",
-        F.datediff(end, F.to_date("last_invoice_at")).alias("recency_days"),
+        F.datediff(F.lit(end), F.to_date("last_invoice_at")).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("total_spent").alias("monetary"),
     )
-    n = base.agg(F.count(F.lit(1))).scalar()
     scored = base
     for measure, score, ascending in (("recency_days", "r_score", True), ("frequency", "f_score", False),
                                       ("monetary", "m_score", False)):
         key = F.col(measure).asc_nulls_last() if ascending else F.col(measure).desc_nulls_last()
         pos = global_row_number(base.select("customer_id", measure), [key, F.col("customer_id")], "_pos")
-        scores = pos.select("customer_id", (6 - ntile_from_position(F.col("_pos"), n, 5)).cast("int").alias(score))
+        scores = pos.select("customer_id", (6 - ntile_from_position(F.col("_pos"), F.lit(n), 5)).cast("int").alias(score))
         scored = scored.join(scores, "customer_id")
     return scored.withColumn(
         "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
