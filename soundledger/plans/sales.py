@@ -255,6 +255,26 @@ def approx_top_tracks(store: Store, k: int = 100) -> DataFrame:
     return top_k(counts, [F.col("lines_estimate").desc(), F.col("track_id")], k)
 
 
+def composer_sales_rank(store: Store) -> DataFrame:
+    """Composers ranked by line revenue over the lines of current invoices,
+    with the number of their distinct tracks sold and the units. Tracks are
+    grouped by the composer text as recorded; tracks without a composer form
+    no group. Composers grow with the catalogue, so the rank is distributed."""
+    grouped = (
+        invoice_lines(store)
+        .join(store.track.where(F.col("composer").isNotNull()).select("track_id", "composer"), "track_id")
+        .groupBy("composer")
+        .agg(
+            F.count_distinct("track_id").alias("tracks_sold"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum(line_amount()).cast(MONEY).alias("revenue"),
+        )
+    )
+    return global_rank(grouped, "revenue", "sales_rank").select(
+        "composer", "tracks_sold", "units", "revenue", "sales_rank"
+    )
+
+
 genre_sales_rank_job = store_job(genre_sales_rank)
 top_selling_tracks_job = store_job(top_selling_tracks)
 genre_artist_sales_share_job = store_job(genre_artist_sales_share)
@@ -270,3 +290,4 @@ media_type_sales_job = store_job(media_type_sales)
 top_artists_per_country_job = store_job(top_artists_per_country)
 country_genre_opportunity_job = store_job(country_genre_opportunity)
 approx_top_tracks_job = store_job(approx_top_tracks)
+composer_sales_rank_job = store_job(composer_sales_rank)

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundledger.functions import MONEY, micros_between, month_start, percent
-from soundledger.plans.common import store_job
+from soundledger.functions import MONEY, micros_between, month_start, percent, ratio
+from soundledger.plans.common import genres, invoice_lines, line_amount, store_job, tracks
 from soundledger.sources.store import Store
 
 
@@ -87,9 +87,31 @@ def late_arrival_report(store: Store, hours: int = 24) -> DataFrame:
     )
 
 
+def genre_revenue_by_year(store: Store) -> DataFrame:
+    """Line revenue and units per genre and invoice year over current
+    invoices, with the genre's share of that year's genre revenue and its
+    rank within the year (ties share a rank, gaps follow, nulls last). Lines
+    of tracks without a genre are left out. The windows run over the
+    aggregated rows, at most one per genre in each year."""
+    per_year = (
+        invoice_lines(store, None, ["invoice_date"])
+        .join(tracks(store).select("track_id", "genre_id"), "track_id")
+        .join(genres(store), "genre_id")
+        .groupBy(F.year("invoice_date").alias("year"), "genre_id", "genre_name")
+        .agg(F.sum(line_amount()).cast(MONEY).alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
+    )
+    year = Window.partitionBy("year")
+    return (
+        per_year.withColumn("year_share", ratio(F.col("revenue"), F.sum("revenue").over(year)))
+        .withColumn("year_rank", F.rank().over(year.orderBy(F.col("revenue").desc_nulls_last())).cast("int"))
+        .select("year", "genre_id", "genre_name", "revenue", "units", "year_share", "year_rank")
+    )
+
+
 monthly_revenue_job = store_job(monthly_revenue)
 monthly_revenue_by_country_job = store_job(monthly_revenue_by_country)
 revenue_running_total_job = store_job(revenue_running_total)
 month_over_month_growth_job = store_job(month_over_month_growth)
 new_vs_returning_by_month_job = store_job(new_vs_returning_by_month)
 late_arrival_report_job = store_job(late_arrival_report)
+genre_revenue_by_year_job = store_job(genre_revenue_by_year)
