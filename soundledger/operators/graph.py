@@ -68,27 +68,48 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     return nodes.join(ranks, "node")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Connected components of an undirected graph: (node, component), the
-    component named by its smallest node id, found by min-label propagation."""
+    component named by its smallest node id.
+
+    Each round points every node's larger neighbours, then its smaller ones,
+    at the smallest node it knows, so that paths shrink by a factor and a long
+    chain takes a number of rounds that grows with its logarithm. It ends when
+    a round changes no edge: every component is then a star around its
+    smallest node. A hub's smallest neighbour is found by a map-side combined
+    minimum. Edges with a null end are ignored.
+    """
     spark = edges.sparkSession
     ensure_checkpoints(spark)
-    both = undirected(edges, src, dst, None).dropDuplicates().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_iter):
-        offered = (
-            labels.join(both, labels["node"] == both["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_offer"))
-        )
-        new = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                    (F.col("_offer") < F.col("component")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+    ends = edges.select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull()
+    )
+    links = ends.distinct().checkpoint()
+    star, seen = links.where("high > low"), None
+    while True:
+        star = _point_smaller(_point_larger(star)).checkpoint()
+        mark = star.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if mark == seen:
             break
-    return labels
+        seen = mark
+    nodes = links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    return nodes.join(star, nodes["node"] == star["high"], "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
+
+
+def _point_larger(star: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of it and its neighbours."""
+    lowest = star.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    return (
+        star.join(lowest, star["low"] == lowest["node"], "left")
+        .select("high", F.coalesce("least", "low").alias("low"))
+        .distinct()
+    )
+
+
+def _point_smaller(star: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    lowest = star.groupBy("high").agg(F.min("low").alias("least"))
+    moved = star.join(lowest, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(lowest.select("high", F.col("least").alias("low"))).distinct()
