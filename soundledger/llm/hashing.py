@@ -24,9 +24,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings of a column in one buffer, without a copy, and
+    """The bytes of all strings or binaries of a column in one buffer, without a copy, and
     where each string starts, closed by the total size. Null is empty."""
-    column = column.fill_null("")
+    column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     _, offsets, data = column.buffers()
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     start = np.frombuffer(offsets, kind)[column.offset:column.offset + len(column) + 1].astype(np.int64)
