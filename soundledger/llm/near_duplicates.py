@@ -170,6 +170,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """One document of each group, with all its columns: the one with the
+    smallest id. Rows without an id stay, as do all rows of a chosen id."""
+    others = near_duplicates(docs, id_column, **options).where(~F.col("kept")).select(F.col("doc_id").alias("copy of another"))
+    return docs.join(others, docs[id_column] == others["copy of another"], "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group the near-duplicates of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

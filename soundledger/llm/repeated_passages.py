@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from soundledger.llm.hashing import Rolling, U64, blocks, mix, utf8
 from soundledger.llm.storage import small_side, stored
@@ -34,6 +35,7 @@ from soundledger.sources.workspace import new_run_dir
 
 LENGTH, GRAM = 200, 32
 SPAN = LENGTH - GRAM + 1
+_SPAN = T.StructType([T.StructField("from", T.IntegerType()), T.StructField("to", T.IntegerType())])
 #: Runs of one representative that one task compares.
 KINDS_PER_TASK = 10_000
 #: Pieces whose suffixes are sorted together, unless one representative has more.
@@ -200,7 +202,7 @@ def repeated_spans(texts: DataFrame, folder: str, kinds_per_task: int = KINDS_PE
 
 
 def _cut(whole_characters: bool):
-    """(doc_id, text, spans) to the text without its spans."""
+    """(carried, text, spans) to the text without its spans."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,35 +224,37 @@ def _cut(whole_characters: bool):
                 kept.append(b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])))
                 removed.append([{"from": i, "to": j} for i, j in merged])
             spans = pa.array(removed, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), spans], ["doc_id", "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), spans], ["carried", "kept", "removed"])
 
     return run
 
 
 def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                               whole_characters: bool = False) -> DataFrame:
-    """Texts without their repeated bytes, one row per input row: (doc_id, kept
-    binary, removed array of [from, to) in bytes, in order and apart).
+    """Texts without their repeated bytes, one row per input row: (carried, kept
+    binary, removed array of [from, to) in bytes, in order and apart). The struct
+    ``carried`` has all columns but the text.
 
     A null text is empty. Texts of fewer than ``LENGTH`` bytes stay whole. Rows
     that repeat a text lose it in every copy, also under one id or none.
     ``whole_characters`` keeps a character of which only a part is repeated,
-    so that what is left is text again. Other columns are not looked at.
+    so that what is left is text again.
     """
     folder = new_run_dir(docs.sparkSession, "repeated_passages")
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(keyed.select("key", "text"), folder)
+    carried = F.struct(F.col(id_column), *[F.col(c) for c in docs.columns if c not in (id_column, text_column)])
+    rows = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"), carried.alias("carried"))
+    spans = repeated_spans(rows.select("key", "text"), folder)
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
-    return keyed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut(whole_characters), "doc_id long, kept binary, removed array<struct<from:int,to:int>>")
+    rows = rows.join(spans, "key", "left").select("carried", "text", "spans")
+    kind = T.StructType([rows.schema["carried"], T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(_SPAN))])
+    return rows.mapInArrow(_cut(whole_characters), kind)
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text of the ``documents`` table: sizes and a digest."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     cut = without_repeated_passages(documents)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["to"] - s["from"])
     return cut.select(
-        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        "carried.doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

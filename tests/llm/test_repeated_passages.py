@@ -50,7 +50,7 @@ def test_suffix_array_matches_sorting():
 def test_matches_brute_force(spark):
     texts = made_up_texts()
     rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA).selectExpr("*", "1 as key", "'x' as spans")
-    got = {r.doc_id: bytes(r.kept) for r in without_repeated_passages(rows).collect()}
+    got = {r.carried.doc_id: bytes(r.kept) for r in without_repeated_passages(rows).collect()}
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
@@ -67,7 +67,7 @@ def test_representatives_dealt_to_several_tasks(spark):
 def test_whole_characters_leave_valid_text(spark):
     texts = ["a" + "é" * 150, "b" + "é" * 150 + "è"]
     out = without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), SCHEMA), whole_characters=True)
-    assert {r.doc_id: bytes(r.kept).decode() for r in out.collect()} == {0: "a", 1: "bè"}
+    assert {r.carried.doc_id: bytes(r.kept).decode() for r in out.collect()} == {0: "a", 1: "bè"}
 
 
 def test_repeated_and_missing_ids(spark):
