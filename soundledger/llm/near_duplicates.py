@@ -9,8 +9,10 @@ form one group, named by its smallest id.
 2. Each representative has 128 MinHash samples in 32 bands of four. Sets at
    similarity 0.75 share no band about once in 200,000 times.
 3. Representatives that share a band are paired with each other in buckets of
-   up to ``EACH`` and with four pivots of the bucket in larger ones, so pairs
-   grow in proportion to documents, not to the square of a group.
+   up to ``EACH``. Larger buckets hold near copies of one text, which four pivots
+   connect, or texts with a common passage, which are told apart by a second band:
+   similar sets share about ten of the 32. So pairs grow in proportion to
+   documents, not to the square of a group.
 4. An odd sketch, a bitmap of the parities of the samples, is kept for each
    representative. The number of ones in the XOR of two sketches estimates the
    similarity of the sets and drops pairs that are clearly below the threshold.
@@ -36,6 +38,8 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 256
 #: Buckets up to this size compare all their members with each other.
 EACH = 32
+#: Larger ones are split by each of so many further bands.
+FINER = 8
 #: How far below the threshold an estimated similarity may lie for a pair to be
 #: checked exactly: four standard deviations of the estimate.
 SLACK = 0.25
@@ -106,24 +110,35 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _bucket_pairs(bands: DataFrame) -> DataFrame:
-    """Distinct (a, b), a < b, that share a bucket: every pair of a small
-    bucket, and each member with the pivots of a large one. The pivots are the
-    smallest ids after flipping different bits, hence spread over the bucket."""
+def _within(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (id, other) of rows with the same key, and the rows of large buckets.
+    Small buckets give every pair, large ones each member with the pivots. The
+    pivots are the smallest ids after flipping different bits, hence spread over
+    the bucket."""
     flips = (0, -1, 0x5555555555555555, 0x3333333333333333)
     pivots = F.array(*[F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in flips])
-    buckets = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members"), pivots.alias("pivots")).where("members > 1")
-    held = bands.join(buckets, "band")
-    small = held.where(F.col("members") <= EACH).groupBy("band").agg(F.collect_list("id").alias("others"))
-    one = small.select(F.explode("others").alias("id"), "others")
-    large = held.where(F.col("members") > EACH).select("id", F.col("pivots").alias("others"))
-    pairs = one.unionByName(large).select("id", F.explode("others").alias("other")).where("id != other")
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), pivots.alias("pivots")).where("members > 1")
+    held = keyed.join(buckets, "key")
+    small = held.where(F.col("members") <= EACH).groupBy("key").agg(F.collect_list("id").alias("others"))
+    large = held.where(F.col("members") > EACH)
+    pairs = small.select(F.explode("others").alias("id"), "others").unionByName(large.select("id", F.col("pivots").alias("others")))
+    return pairs.select("id", F.explode("others").alias("other")), large
+
+
+def _bucket_pairs(reps: DataFrame, folder: str) -> DataFrame:
+    """Distinct candidate pairs (a, b), a < b."""
+    pairs, large = _within(reps.select("id", F.posexplode("bands").alias("at", "key")))
+    large = stored(large.select("id", "at", "key"), folder, "large_buckets")
+    next_bands = F.sequence(F.lit(1), F.lit(FINER))
+    finer = F.transform(next_bands, lambda k: F.xxhash64("key", k, F.get("bands", (F.col("at") + k) % BANDS)))
+    more, _ = _within(large.join(reps.select("id", "bands"), "id").select("id", F.explode(finer).alias("key")))
+    pairs = pairs.unionByName(more).where("id != other")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def linked_pairs(docs: DataFrame, reps: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
     """Links (a, b) between representatives of different shingle sets."""
-    pairs = _bucket_pairs(reps.select("id", F.explode("bands").alias("band")))
+    pairs = _bucket_pairs(reps, folder)
     side = reps.select("id", "n_shingles", "sketch")
     pairs = pairs.join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
     ones = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
