@@ -110,14 +110,14 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _within(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _within(keyed: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (id, other) of rows with the same key, and the rows of large buckets.
     Small buckets give every pair, large ones each member with the pivots. The
     pivots are the smallest ids after flipping different bits, hence spread over
     the bucket."""
-    flips = (0, -1, 0x5555555555555555, 0x3333333333333333)
-    pivots = F.array(*[F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in flips])
-    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), pivots.alias("pivots")).where("members > 1")
+    flips = (0, -1, 0x5555555555555555, 0x3333333333333333)[:pivots]
+    chosen = F.array(*[F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in flips])
+    buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), chosen.alias("pivots")).where("members > 1")
     held = keyed.join(buckets, "key")
     small = held.where(F.col("members") <= EACH).groupBy("key").agg(F.collect_list("id").alias("others"))
     large = held.where(F.col("members") > EACH)
@@ -127,11 +127,11 @@ def _within(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _bucket_pairs(reps: DataFrame, folder: str) -> DataFrame:
     """Distinct candidate pairs (a, b), a < b."""
-    pairs, large = _within(reps.select("id", F.posexplode("bands").alias("at", "key")))
+    pairs, large = _within(reps.select("id", F.posexplode("bands").alias("at", "key")), 4)
     large = stored(large.select("id", "at", "key"), folder, "large_buckets")
     next_bands = F.sequence(F.lit(1), F.lit(FINER))
     finer = F.transform(next_bands, lambda k: F.xxhash64("key", k, F.get("bands", (F.col("at") + k) % BANDS)))
-    more, _ = _within(large.join(reps.select("id", "bands"), "id").select("id", F.explode(finer).alias("key")))
+    more, _ = _within(large.join(reps.select("id", "bands"), "id").select("id", F.explode(finer).alias("key")), 1)
     pairs = pairs.unionByName(more).where("id != other")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
