@@ -23,14 +23,15 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 500, check_every: int = 5) -> DataFrame:
+                      check_every: int = 5) -> DataFrame:
     """PageRank of an undirected weighted graph given as (src, dst, weight)
     rows with each edge once. Returns (node, degree, score); scores sum to 1.
 
     Every node has an edge, so there are no dangling nodes: each node hands
     ``damping`` of its score to its neighbours in proportion to edge weight and
-    every node receives ``(1 - damping) / N``. Iterates until the L1 change of
-    a round is below ``tol``.
+    every node receives ``(1 - damping) / N``. Each round shrinks the distance to
+    the result by ``damping``; the rounds end when the L1 change over
+    ``check_every`` of them is below ``tol``.
     """
     spark = edges.sparkSession
     ensure_checkpoints(spark)
@@ -47,24 +48,18 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return nodes.withColumn("score", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    for i in range(max_iter):
-        new = (
-            ranks.join(links, ranks["node"] == links["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
-        )
-        if (i + 1) % check_every == 0:
-            new = new.checkpoint()
-            delta = (
-                new.join(ranks.withColumnRenamed("score", "_old"), "node")
-                .agg(F.sum(F.abs(F.col("score") - F.col("_old"))))
-                .first()[0]
+    change = tol
+    while change >= tol:
+        seen = ranks
+        for _ in range(check_every):
+            ranks = (
+                ranks.join(links, ranks["node"] == links["src"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
             )
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
+        ranks = ranks.checkpoint()
+        both_ranks = ranks.join(seen.withColumnRenamed("score", "_old"), "node")
+        change = both_ranks.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
     return nodes.join(ranks, "node")
 
 

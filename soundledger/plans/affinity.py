@@ -3,12 +3,12 @@ and the artist co-purchase graph."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundledger.operators.baskets import basket_items, item_pairs, pair_counts
 from soundledger.operators.graph import connected_components, weighted_pagerank
-from soundledger.operators.itemsets import frequent_itemsets
 from soundledger.operators.ranking import top_k
 from soundledger.plans.common import albums, artists, genres, invoice_lines, store_job, tracks
 from soundledger.sources.store import Store
@@ -18,8 +18,10 @@ def _named_pairs(items: DataFrame, item: str, label: str, out: tuple[str, str],
     """Top-k label pairs by distinct orders, pairs oriented by item id."""
     pairs = item_pairs(items, "invoice_id", item, [] if label == item else [label])
     a, b = out
+    # Ids may share a label; labels themselves are distinct within an order.
+    orders = F.count(F.lit(1)) if label == item else F.count_distinct("invoice_id")
     counted = pairs.groupBy(F.col(f"{label}_a").alias(a), F.col(f"{label}_b").alias(b)).agg(
-        F.count_distinct("invoice_id").alias("frequency")
+        orders.alias("frequency")
     )
     return top_k(counted, [F.col("frequency").desc(), F.col(a).asc_nulls_last(), F.col(b).asc_nulls_last()], k)
 
@@ -121,8 +123,11 @@ def genre_pair_lift(store: Store) -> DataFrame:
 def frequent_genre_sets(store: Store, min_support: float = 0.01) -> DataFrame:
     """Every set of genre ids contained in at least ``min_support`` of the
     genre baskets, with its basket count and support."""
-    sets = frequent_itemsets(_genre_baskets(store), "invoice_id", "genre_id", min_support)
-    return sets.select(F.col("items").alias("genres"), F.col("size").cast("int"), "baskets", "support")
+    baskets = _genre_baskets(store).groupBy("invoice_id").agg(F.collect_list("genre_id").alias("items"))
+    sets = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets).freqItemsets
+    all_baskets = baskets.agg(F.count(F.lit(1))).scalar()
+    return sets.select(F.sort_array("items").alias("genres"), F.size("items").alias("size"),
+                       F.col("freq").alias("baskets"), (F.col("freq") / all_baskets).alias("support"))
 
 
 def _artist_baskets(store: Store) -> DataFrame:

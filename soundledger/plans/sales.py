@@ -21,16 +21,22 @@ from soundledger.plans.common import (
 from soundledger.sources.store import Store
 
 
+def _per_track(facts: DataFrame, *sums: F.Column) -> DataFrame:
+    """Sums per track. Reports join these few rows to the catalogue instead of
+    all order lines, so a best-seller's lines are combined before any shuffle."""
+    return facts.groupBy("track_id").agg(*sums)
+
+
 def genre_sales_rank(store: Store, country: str = "USA") -> DataFrame:
     """Genres ranked by line revenue (price times quantity) billed in one
     country; ties share a rank and gaps follow. Genres without lines there
     are absent."""
     sold = (
-        invoice_lines(store, country)
+        _per_track(invoice_lines(store, country), F.sum(line_amount()).alias("sales"))
         .join(tracks(store).select("track_id", "genre_id"), "track_id")
         .join(genres(store), "genre_id")
         .groupBy("genre_id", "genre_name")
-        .agg(F.sum(line_amount()).cast(MONEY).alias("total_sales"))
+        .agg(F.sum("sales").cast(MONEY).alias("total_sales"))
     )
     # At most one row per genre: a fixed, small list, so one window task is fine.
     return small_rank(sold, "total_sales", "genre_rank").orderBy("genre_rank", "genre_id")
@@ -41,15 +47,15 @@ def top_selling_tracks(store: Store, country: str = "USA") -> DataFrame:
     their lines billed in one country. An invoice's total counts once per
     line, as in the original analysis; ``genre_count`` counts the lines."""
     grouped = (
-        invoice_lines(store, country, ["total"])
+        _per_track(invoice_lines(store, country, ["total"]), F.sum("total").alias("sales"), F.count(F.lit(1)).alias("lines"))
         .join(tracks(store).select("track_id", "track_name", "album_id", "genre_id"), "track_id")
         .join(albums(store).select("album_id", "artist_id"), "album_id")
         .join(artists(store), "artist_id")
         .join(genres(store), "genre_id")
         .groupBy("track_name", "artist_name", "genre_name")
-        .agg(F.sum("total").cast(MONEY).alias("total_sales"), F.count(F.lit(1)).alias("genre_count"))
+        .agg(F.sum("sales").cast(MONEY).alias("total_sales"), F.sum("lines").alias("genre_count"))
     )
-    return global_rank(grouped, "total_sales", "sales_rank").select(
+    return global_rank(grouped, "total_sales", "sales_rank", tiebreak=["track_name", "artist_name", "genre_name"]).select(
         "track_name", "artist_name", "genre_name", "total_sales", "genre_count", "sales_rank"
     )
 
@@ -142,16 +148,15 @@ def track_revenue_rank(store: Store, country: str = "USA") -> DataFrame:
     """Tracks ranked by the revenue of their own lines billed in one country
     (price times quantity, never the invoice total)."""
     grouped = (
-        invoice_lines(store, country)
-        .join(tracks(store).select("track_id", "track_name"), "track_id")
-        .groupBy("track_id", "track_name")
-        .agg(
+        _per_track(
+            invoice_lines(store, country),
             F.sum(line_amount()).cast(MONEY).alias("revenue"),
             F.sum("quantity").cast("bigint").alias("units"),
             F.count(F.lit(1)).alias("lines"),
         )
+        .join(tracks(store).select("track_id", "track_name"), "track_id")
     )
-    return global_rank(grouped, "revenue", "revenue_rank").select(
+    return global_rank(grouped, "revenue", "revenue_rank", tiebreak=["track_id"]).select(
         "track_id", "track_name", "revenue", "units", "lines", "revenue_rank"
     )
 
@@ -159,14 +164,14 @@ def track_revenue_rank(store: Store, country: str = "USA") -> DataFrame:
 def artist_sales_rank(store: Store) -> DataFrame:
     """Artists ranked by line revenue over every order line, with units."""
     grouped = (
-        lines(store)
+        _per_track(lines(store), F.sum(line_amount()).alias("sales"), F.sum("quantity").alias("sold"))
         .join(tracks(store).select("track_id", "album_id"), "track_id")
         .join(albums(store).select("album_id", "artist_id"), "album_id")
         .join(artists(store), "artist_id")
         .groupBy("artist_id", "artist_name")
-        .agg(F.sum(line_amount()).cast(MONEY).alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
+        .agg(F.sum("sales").cast(MONEY).alias("revenue"), F.sum("sold").cast("bigint").alias("units"))
     )
-    return global_rank(grouped, "revenue", "sales_rank").select(
+    return global_rank(grouped, "revenue", "sales_rank", tiebreak=["artist_id"]).select(
         "artist_id", "artist_name", "revenue", "units", "sales_rank"
     )
 
@@ -174,11 +179,9 @@ def artist_sales_rank(store: Store) -> DataFrame:
 def top_tracks_per_genre(store: Store, n: int = 5) -> DataFrame:
     """The n tracks of each genre with the most units; ties to the smaller id."""
     per_track = (
-        lines(store)
+        _per_track(lines(store), F.sum("quantity").cast("bigint").alias("units"))
         .join(tracks(store).select("track_id", "track_name", "genre_id"), "track_id")
         .join(genres(store), "genre_id")
-        .groupBy("genre_id", "genre_name", "track_id", "track_name")
-        .agg(F.sum("quantity").cast("bigint").alias("units"))
     )
     best = top_n_per_group(per_track, ["genre_id"], [F.col("units").desc_nulls_last(), F.col("track_id")], n,
                            "position")
@@ -187,7 +190,7 @@ def top_tracks_per_genre(store: Store, n: int = 5) -> DataFrame:
 
 def unsold_tracks(store: Store) -> DataFrame:
     """Catalogue tracks that appear on no order line."""
-    sold = store.invoice_line.select("track_id").where(F.col("track_id").isNotNull())
+    sold = store.invoice_line.select("track_id").where(F.col("track_id").isNotNull()).distinct()
     return store.track.join(sold, "track_id", "left_anti").select("track_id", "name", "album_id", "genre_id")
 
 
@@ -261,16 +264,16 @@ def composer_sales_rank(store: Store) -> DataFrame:
     grouped by the composer text as recorded; tracks without a composer form
     no group. Composers grow with the catalogue, so the rank is distributed."""
     grouped = (
-        invoice_lines(store)
+        _per_track(invoice_lines(store), F.sum("quantity").alias("sold"), F.sum(line_amount()).alias("sales"))
         .join(store.track.where(F.col("composer").isNotNull()).select("track_id", "composer"), "track_id")
         .groupBy("composer")
         .agg(
-            F.count_distinct("track_id").alias("tracks_sold"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(line_amount()).cast(MONEY).alias("revenue"),
+            F.count(F.lit(1)).alias("tracks_sold"),
+            F.sum("sold").cast("bigint").alias("units"),
+            F.sum("sales").cast(MONEY).alias("revenue"),
         )
     )
-    return global_rank(grouped, "revenue", "sales_rank").select(
+    return global_rank(grouped, "revenue", "sales_rank", tiebreak=["composer"]).select(
         "composer", "tracks_sold", "units", "revenue", "sales_rank"
     )
 

@@ -149,8 +149,8 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
         else:
             eq = _ts_or_none(at_new)
             lt = _later(_later(max_lt, max_eq), _ts_or_none(lt_new))
-        top = _later(eq, lt)
-        watermark = ts(top) - delay if top else F.lit(None).cast("timestamp_ntz")
+        # A later batch may still bring rows of the last arrival time, which are judged without it.
+        watermark = ts(lt) - delay if lt else F.lit(None).cast("timestamp_ntz")
         ended = (F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(1))) <= watermark
         done = open_rows.where(ended)
         still = open_rows.where(~ended | watermark.isNull())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from soundledger.operators.baskets import basket_items, pair_counts
 from soundledger.operators.graph import connected_components, weighted_pagerank
-from soundledger.operators.itemsets import frequent_itemsets
 from soundledger.operators.ranking import global_rank, global_row_number, ntile_from_position, top_n_per_group
 from soundledger.operators.sequence import sequence_neighbours
 
@@ -77,21 +76,6 @@ def test_pair_counts_with_repeats_and_support(spark):
         assert got == {p: c for p, c in brute.items() if minimum is None or c >= minimum}
 
 
-def test_frequent_itemsets_brute_force(spark):
-    rnd = random.Random(1)
-    baskets = {b: set(rnd.sample(range(1, 9), rnd.randint(1, 5))) for b in range(120)}
-    rows = [(b, i) for b, s in baskets.items() for i in s]
-    items = spark.createDataFrame(rows, "b long, item long")
-    got = {tuple(r["items"]): r["baskets"] for r in frequent_itemsets(items, "b", "item", 0.1).collect()}
-    want = {}
-    for size in range(1, 9):
-        for combo in itertools.combinations(range(1, 9), size):
-            c = sum(1 for s in baskets.values() if set(combo) <= s)
-            if c >= 0.1 * len(baskets):
-                want[combo] = c
-    assert got == want
-
-
 def test_weighted_pagerank_matches_power_iteration(spark):
     edges = [(1, 2, 3), (2, 3, 1), (1, 3, 2), (3, 4, 5), (4, 5, 1), (6, 7, 2)]
     df = spark.createDataFrame(edges, "src long, dst long, weight long")
