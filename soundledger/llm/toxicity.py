@@ -61,8 +61,11 @@ def _fit(bucket: np.ndarray, start: np.ndarray, earlier: np.ndarray, label: np.n
 
 def _descend(bucket: np.ndarray, start: np.ndarray, earlier: np.ndarray, label: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Adagrad steps, each followed by the penalty."""
-    row = np.repeat(np.arange(len(label)), np.diff(start))
-    used, column = np.unique(bucket, return_inverse=True)
+    row = np.repeat(np.arange(len(label), dtype=np.int32), np.diff(start))
+    used = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    column = place[bucket]
     weights, other = np.zeros(len(used)), np.zeros(earlier.shape[1])
     rate = min(max(label.mean(), 1e-3), 1 - 1e-3) if len(label) else 0.5
     bias = np.log(rate / (1 - rate))
@@ -141,7 +144,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
     rows = texts.join(F.broadcast(known), "id").toPandas()
     rows = rows.assign(size=rows["words"].map(len)).sort_values(["id", "size"])
     start = np.concatenate(([0], np.cumsum(rows["size"]))).astype(np.int64)
-    bucket = np.concatenate([np.zeros(0, np.int64), *rows["words"]]).astype(np.int64)
+    bucket = np.concatenate([np.zeros(0, np.int32), *rows.pop("words")])
     return fitted(bucket, start, {c: rows[f"is {c}"].to_numpy(float) for c in categories})
 
 
