@@ -125,20 +125,13 @@ def _within(keyed: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
     return pairs.select("id", F.explode("others").alias("other")), large
 
 
-def _bucket_pairs(reps: DataFrame, folder: str) -> DataFrame:
-    """Distinct candidate pairs (a, b), a < b."""
-    pairs, large = _within(reps.select("id", F.posexplode("bands").alias("at", "key")), 4)
-    large = stored(large.select("id", "at", "key"), folder, "large_buckets")
-    next_bands = F.sequence(F.lit(1), F.lit(FINER))
-    finer = F.transform(next_bands, lambda k: F.xxhash64("key", k, F.get("bands", (F.col("at") + k) % BANDS)))
-    more, _ = _within(large.join(reps.select("id", "bands"), "id").select("id", F.explode(finer).alias("key")), 1)
-    pairs = pairs.unionByName(more).where("id != other")
+def _ordered(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.where("id != other")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def linked_pairs(docs: DataFrame, reps: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between representatives of different shingle sets."""
-    pairs = _bucket_pairs(reps, folder)
+def _confirmed(pairs: DataFrame, docs: DataFrame, reps: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are links: by their sketches first, then in full."""
     side = reps.select("id", "n_shingles", "sketch")
     pairs = pairs.join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
     ones = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
@@ -150,7 +143,24 @@ def linked_pairs(docs: DataFrame, reps: DataFrame, folder: str, size: int, perce
     texts = docs.join(small_side(wanted), docs["doc_id"] == wanted["id"], "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
     texts = stored(texts, folder, "texts")
     sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long")
+    links = sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long")
+    return stored(links, folder, "links")
+
+
+def linked_pairs(docs: DataFrame, reps: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between representatives of different shingle sets, enough to
+    connect every group."""
+    pairs, large = _within(reps.select("id", F.posexplode("bands").alias("at", "key")), 4)
+    large = stored(large.select("id", "at", "key"), folder, "large_buckets")
+    links = _confirmed(_ordered(pairs), docs, reps, f"{folder}/first", size, percent)
+    # Split buckets matter only for what is not connected yet.
+    next_bands = F.sequence(F.lit(1), F.lit(FINER))
+    finer = F.transform(next_bands, lambda k: F.xxhash64("key", k, F.get("bands", (F.col("at") + k) % BANDS)))
+    more, _ = _within(large.join(reps.select("id", "bands"), "id").select("id", F.explode(finer).alias("key")), 1)
+    groups = connected_components(links, "a", "b")
+    more = _ordered(more).join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+    more = more.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    return links.unionByName(_confirmed(more, docs, reps, f"{folder}/split", size, percent))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
