@@ -176,13 +176,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     groups = -(-queries.count() // QUERIES) or 1
     balls = small_side(blocks.where("radius is not null").select("block", "centre", "radius"))
     may_hold = _dot("vector", "centre") + F.sqrt(_dot("vector", "vector")) * F.col("radius") + SLACK >= F.coalesce("reached", F.lit(float("-inf")))
-    wanted = queries.join(balls, may_hold).select("block", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"), "id", "vector")
+    wanted = queries.join(balls, may_hold).select("block", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"), "id", "vector", "reached")
     held = blocks.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"), "id", "vector").toDF("of_block", "of_group", "id", "vector")
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return _results([])
-        return _results(_nearest(queries["id"].to_numpy(), np.stack(queries["vector"]), rows["id"].to_numpy(), np.stack(rows["vector"]), k))
+        found = _results(_nearest(queries["id"].to_numpy(), np.stack(queries["vector"]), rows["id"].to_numpy(), np.stack(rows["vector"]), k))
+        # Nothing below what the windows reached can be among the k nearest.
+        least = queries.drop_duplicates("id").set_index("id")["reached"].astype(float).fillna(-np.inf)
+        return found[found["score"].to_numpy() >= least.reindex(found["query_id"]).to_numpy() - SLACK]
 
     found = wanted.groupBy("block", "group").cogroup(held.groupBy("of_block", "of_group")).applyInPandas(compare, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
