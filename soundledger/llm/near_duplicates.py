@@ -9,14 +9,15 @@ form one group, named by its smallest id.
 2. Each representative has 128 MinHash samples in 32 bands of four. Sets at
    similarity 0.75 share no band about once in 200,000 times.
 3. Representatives that share a band are paired with each other in buckets of
-   up to ``EACH``. Larger buckets hold near copies of one text, which four pivots
-   connect, or texts with a common passage, which are told apart by a second band:
-   similar sets share about ten of the 32. So pairs grow in proportion to
-   documents, not to the square of a group.
+   up to ``EACH``. Larger buckets mostly hold near copies of one text, which a few
+   pivots connect.
 4. An odd sketch, a bitmap of the parities of the samples, is kept for each
    representative. The number of ones in the XOR of two sketches estimates the
    similarity of the sets and drops pairs that are clearly below the threshold.
 5. What remains is decided on the full sets, read again from the texts.
+6. Members of large buckets that pivots left in different groups, such as texts
+   written after one template, are paired by their rarest shingles: similar sets
+   share one among so many of these that they cannot lack them all.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundledger.llm.hashing import U64, blocks, mix, shingles
@@ -38,8 +39,8 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 256
 #: Buckets up to this size compare all their members with each other.
 EACH = 32
-#: Larger ones are split by each of so many further bands.
-FINER = 8
+#: Members of larger ones are compared with so many of them first.
+PIVOTS = 4
 #: How far below the threshold an estimated similarity may lie for a pair to be
 #: checked exactly: four standard deviations of the estimate.
 SLACK = 0.25
@@ -110,12 +111,27 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _within(keyed: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
+def _spell(size: int):
+    """(id, text) to a row for each shingle: (id, n, shingle)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, start in blocks(batch.column(1)):
+                gram, at = shingles(data, start, size)
+                count = np.diff(at)
+                row = np.repeat(np.arange(len(count)), count)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + first)), pa.array(count[row]), pa.array(gram.view(np.int64))], ["id", "n", "shingle"])
+
+    return run
+
+
+def _within(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (id, other) of rows with the same key, and the rows of large buckets.
     Small buckets give every pair, large ones each member with the pivots. The
     pivots are the smallest ids after flipping different bits, hence spread over
     the bucket."""
-    flips = (0, -1, 0x5555555555555555, 0x3333333333333333)[:pivots]
+    flips = (0, -1, 0x5555555555555555, 0x3333333333333333)[:PIVOTS]
     chosen = F.array(*[F.min(F.col("id").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in flips])
     buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), chosen.alias("pivots")).where("members > 1")
     held = keyed.join(buckets, "key")
@@ -125,6 +141,38 @@ def _within(keyed: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
     return pairs.select("id", F.explode("others").alias("other")), large
 
 
+def _apart(keyed: DataFrame) -> DataFrame:
+    """Keys whose rows belong to more than one group, with the largest: (key, main)."""
+    groups = keyed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members")).groupBy("key")
+    return groups.agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("members", "group"))["group"].alias("main")).where("groups > 1").select("key", "main")
+
+
+def _across(large: DataFrame, links: DataFrame, docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of large buckets that no link connects yet, among
+    them all that are similar.
+
+    Shingles are put in one order, the rarest first. Of two similar sets the first
+    shared shingle has all other shared ones behind it, so it stands near the
+    beginning of both."""
+    groups = connected_components(links, "a", "b").toDF("id", "group")
+    large = large.join(groups, "id", "left").select("id", "key", F.coalesce("group", "id").alias("group"))
+    large = stored(large, folder, "grouped")
+    members = stored(large.join(_apart(large), "key").select("id", "group").distinct(), folder, "members")
+    texts = docs.join(small_side(members), docs["doc_id"] == members["id"]).groupBy("id").agg(F.min("text").alias("text"))
+    spelled = stored(texts.mapInArrow(_spell(size), "id long, n long, shingle long"), folder, "spelled")
+    common = spelled.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where(F.col("uses") > EACH)
+    spelled = spelled.join(small_side(stored(common, folder, "common")), "shingle", "left")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("uses", F.lit(0)), "shingle"))
+    first = spelled.withColumn("place", place).where(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n"))
+    first = stored(first.join(members, "id").select("id", "group", "n", "place", F.col("shingle").alias("key")), folder, "first")
+    # One of two groups is not the largest.
+    first = first.join(_apart(first), "key")
+    one = first.where("group != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "place")])
+    behind = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place")) + 1
+    able = (100 + percent) * behind >= percent * (F.col("n_a") + F.col("n"))
+    return one.join(first, "key").where((F.col("group") != F.col("group_a")) & able).select(F.col("id_a").alias("id"), F.col("id").alias("other"))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     pairs = pairs.where("id != other")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -150,17 +198,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, reps: DataFrame, folder: str,
 def linked_pairs(docs: DataFrame, reps: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
     """Links (a, b) between representatives of different shingle sets, enough to
     connect every group."""
-    pairs, large = _within(reps.select("id", F.posexplode("bands").alias("at", "key")), 4)
-    large = stored(large.select("id", "at", "key"), folder, "large_buckets")
+    pairs, large = _within(reps.select("id", F.explode("bands").alias("key")))
+    large = stored(large.select("id", "key"), folder, "large_buckets")
     links = _confirmed(_ordered(pairs), docs, reps, f"{folder}/first", size, percent)
-    # Split buckets matter only for what is not connected yet.
-    next_bands = F.sequence(F.lit(1), F.lit(FINER))
-    finer = F.transform(next_bands, lambda k: F.xxhash64("key", k, F.get("bands", (F.col("at") + k) % BANDS)))
-    more, _ = _within(large.join(reps.select("id", "bands"), "id").select("id", F.explode(finer).alias("key")), 1)
-    groups = connected_components(links, "a", "b")
-    more = _ordered(more).join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
-    more = more.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    return links.unionByName(_confirmed(more, docs, reps, f"{folder}/split", size, percent))
+    more = _across(large, links, docs, f"{folder}/across", size, percent)
+    return links.unionByName(_confirmed(_ordered(more), docs, reps, f"{folder}/second", size, percent))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -53,6 +53,18 @@ def test_matches_brute_force_on_stored_documents(spark, data_root):
     assert result(near_duplicates(docs)) == brute_force([tuple(r) for r in docs.collect()])
 
 
+def test_similar_pairs_in_a_large_template_group(spark):
+    # Made-up texts: 150 of 180 shingles are common to all, so only the planted
+    # pairs, which share six more, are similar.
+    template = " ".join(f"t{i}" for i in range(154))
+    own = [[f"u{k}x{i}" for i in range(30)] for k in range(3000)]
+    for k in range(0, 200, 2):
+        own[2999 - k][:6] = own[k][:6]
+    rows = [(k, f"{template} {' '.join(words)}") for k, words in enumerate(own)]
+    found = {k: group for k, (_, group) in result(near_duplicates(spark.createDataFrame(rows, SCHEMA))).items()}
+    assert found == {k: 2999 - k if 2999 - k < 200 and k % 2 else k for k in range(3000)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "É a b c d e"),
             (8, "é a b c d e"), (9, "x " * 50_000), (10, "X\n" * 50_000), (None, "one two"), (11, "a b c d e f"), (11, "a b c d e f")]
