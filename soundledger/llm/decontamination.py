@@ -6,8 +6,8 @@ often it occurs, reaches the threshold.
 
 1. A similar window may lack only a few of its item's shingles, so it holds one
    of any few more. Documents without one of their rarest word triples are left out.
-2. Each shingle that a document shares with an item puts a window where item and
-   text line up.
+2. The places of the shingles that a document shares with an item, in whatever
+   order, tell which windows hold enough of them to be similar.
 3. Windows and items of one length are compared by 64-bit SimHash. Fingerprints
    are cut into eight blocks; items are listed under every value that differs
    from theirs in up to two bits of a block. Fingerprints within ``RADIUS`` bits
@@ -101,6 +101,23 @@ def _signs(items: DataFrame, size: int, threshold: float) -> DataFrame:
     return shingles.withColumn("spared", spared).withColumn("nth", nth).where("nth <= spared + 1").select("rarest.triple").distinct()
 
 
+def _starts(places: str, of: str, n_words: str, size: int, threshold: float) -> Column:
+    """Where windows of ``n_words`` words start that hold enough of the places to
+    be similar to an item, in a text of ``of`` words."""
+    whole = F.col(n_words) - (size - 1)
+    least = F.ceil((whole + F.least(whole, F.col(of) - (size - 1))) * (threshold / (1 + threshold)) - 1e-9).cast("int")
+    final = F.greatest(F.lit(0), F.col(of) - F.col(n_words))
+
+    def run(place: Column, k: Column) -> Column:
+        # Windows whose first place is this one, if they reach the last one needed.
+        before = F.when(k > 0, F.get(places, k - 1)).otherwise(F.lit(-1))
+        low = F.greatest(F.lit(0), before + 1, F.get(places, k + least - 1) - whole + 1)
+        high = F.least(place, final)
+        return F.when((k + least <= F.size(places)) & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    return F.flatten(F.transform(places, run))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text",
                       shingle_words: int = SHINGLE, threshold: float = SIMILARITY) -> DataFrame:
@@ -125,12 +142,12 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     items = _with_shingles(items, shingle_words).where("size(shingles) > 0")
     items = stored(items.withColumn("item_print", simhash(F.col("shingles"))), folder, "items")
 
-    places = items.select("n_words", F.posexplode("shingles").alias("offset", "shingle"))
-    places = small_side(stored(places.groupBy("shingle").agg(F.collect_set(F.struct("n_words", "offset")).alias("places")), folder, "places"))
-    shared = grams.select("doc_id", F.col("n_words").alias("of"), F.posexplode("shingles").alias("at", "shingle")).join(places, "shingle")
-    shared = shared.select("doc_id", "of", "at", F.explode("places").alias("place"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place.offset"), F.col("of") - F.col("place.n_words")))
-    windows = stored(shared.select("doc_id", start.alias("start"), F.col("place.n_words").alias("n_words")).distinct(), folder, "windows")
+    held = items.select("item_id", "n_words", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    held = small_side(stored(held.distinct(), folder, "held"))
+    shared = grams.select("doc_id", F.col("n_words").alias("of"), F.posexplode("shingles").alias("at", "shingle")).join(held, "shingle")
+    shared = shared.groupBy("doc_id", "of", "item_id", "n_words").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    starts = F.explode(_starts("places", "of", "n_words", shingle_words, threshold)).alias("start")
+    windows = stored(shared.select("doc_id", starts, "n_words").distinct(), folder, "windows")
 
     window = F.slice("shingles", F.col("start") + 1, F.col("n_words") - (shingle_words - 1))
     windows = grams.select("doc_id", "shingles").join(windows, "doc_id").select("doc_id", "start", "n_words", window.alias("window"))

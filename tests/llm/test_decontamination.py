@@ -49,6 +49,18 @@ def test_matches_brute_force_on_edited_passages(spark):
     assert {(r.doc_id, r.item_id) for r in found} == set(want)
 
 
+def test_reordered_items(spark):
+    rng = random.Random(3)
+    items, docs = [], []
+    for i in range(20):
+        one, two = ([f"w{rng.randrange(10**6)}" for _ in range(20)] for _ in range(2))
+        around = [f"x{rng.randrange(10**6)}" for _ in range(200)]
+        items.append((i, " ".join(one + two)))
+        docs.append((i, " ".join(around[:100] + two + one + around[100:])))
+    found = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == brute_force(docs, items) == {(i, i): 0.8 for i in range(20)}
+
+
 def test_stored_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").collect()
