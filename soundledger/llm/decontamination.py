@@ -85,7 +85,8 @@ def _triples(words: str) -> Column:
 def _signs(items: DataFrame, size: int, threshold: float) -> DataFrame:
     """Triples of neighbouring words, at least one of which is in any window that
     is similar to an item: the rarest triple of so many of its shingles that a
-    similar window cannot lack them all. Long triples count as rarer."""
+    similar window, which may be a whole text shorter than the item, cannot lack
+    them all. Long triples count as rarer."""
     words = items.select("item_id", _words("text").alias("words"))
     lengths = F.transform("words", lambda w: F.length(w))
     triples = words.select("item_id", (F.size("words") - size).alias("last"), lengths.alias("lengths"), F.posexplode(_triples("words")).alias("at", "triple"))
@@ -96,7 +97,7 @@ def _signs(items: DataFrame, size: int, threshold: float) -> DataFrame:
     triples = triples.where("last >= 0").select("item_id", F.struct(uses.alias("uses"), -length, "triple").alias("triple"), F.explode(starts).alias("start"))
     shingles = triples.groupBy("item_id", "start").agg(F.min("triple").alias("rarest"))
     own = Window.partitionBy("item_id")
-    spared = F.floor(F.count(F.lit(1)).over(own) * (1 - 2 * threshold / (1 + threshold)) + 1e-9)
+    spared = F.floor(F.count(F.lit(1)).over(own) * (1 - threshold) + 1e-9)
     nth = F.row_number().over(own.orderBy("rarest", "start"))
     return shingles.withColumn("spared", spared).withColumn("nth", nth).where("nth <= spared + 1").select("rarest.triple").distinct()
 

@@ -61,6 +61,13 @@ def test_reordered_items(spark):
     assert {(r.doc_id, r.item_id): r.similarity for r in found} == brute_force(docs, items) == {(i, i): 0.8 for i in range(20)}
 
 
+def test_documents_that_are_the_start_or_end_of_an_item(spark):
+    items = [(1, "a1 b1 c1 d1 e1 f1 g1 longest1"), (2, "longest2 b2 c2 d2 e2 f2 g2 h2")]
+    docs = [(1, "a1 b1 c1 d1 e1 f1 g1"), (2, "b2 c2 d2 e2 f2 g2 h2"), (3, "b1 c1 d1 e1 f1 g1")]
+    found = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == brute_force(docs, items) == {(1, 1): 0.75, (2, 2): 0.75}
+
+
 def test_stored_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").collect()
