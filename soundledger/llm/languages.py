@@ -21,8 +21,6 @@ from soundledger.llm.hashing import SPACE, blocks
 
 BUCKETS = 1 << 16
 ROUNDS = 8
-#: The largest number of languages looked for in one text.
-MOST = 3
 UNKNOWN = "und"
 
 
@@ -93,7 +91,7 @@ def _mixtures(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     shares, _ = fitted(shares)
     place = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    for k in range(1, min(n, MOST) + 1):
+    for k in range(1, n + 1):
         inside = np.where(place < k, np.maximum(shares, np.float32(1e-3)), 0)
         trial, fit = fitted((inside / inside.sum(1, keepdims=True)).astype(np.float32))
         fit = fit - (k - 1) * (2 + np.log(size))

@@ -22,3 +22,11 @@ def test_mixed_and_odd_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert with_languages(empty, trigram_model(empty)).collect() == []
     assert with_languages(spark.createDataFrame(rows[:1], "doc_id long, text string"), trigram_model(empty)).first().languages == []
+
+
+def test_a_text_may_mix_all_languages(spark):
+    texts = {"en": "the thing with other that was there and then", "de": "schöne ich nicht welche zwischen durch aber",
+             "fr": "nous avons beaucoup toujours quelque chose heureux", "fi": "hyvää päivää kaikki yhdessä tänään kiitos"}
+    model = trigram_model(spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string"))
+    mixed = with_languages(spark.createDataFrame([(1, " ".join(texts.values()))], "doc_id long, text string"), model).first()
+    assert sorted(mixed.languages) == sorted(texts) and min(mixed.shares) > 0.15
