@@ -34,7 +34,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[start[0]:start[-1]], start - start[0]
 
 
-def blocks(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(column: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive strings in runs of about `limit` bytes, so that working
     arrays stay small; a longer string is a run of its own. Yields (index of
     the first string, bytes, starts)."""

@@ -40,6 +40,8 @@ _SPAN = T.StructType([T.StructField("from", T.IntegerType()), T.StructField("to"
 KINDS_PER_TASK = 10_000
 #: Pieces whose suffixes are sorted together, unless one representative has more.
 PIECES = 400
+#: Strings of one text whose runs are found at once.
+STRINGS = 1 << 18
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,12 +63,25 @@ def _recurring(grams: np.ndarray, smallest: np.ndarray) -> tuple[np.ndarray, np.
     return at[again], at[again + 1]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(texts: pa.Array, strings: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Blocks of texts, a long text in parts that share no start of a string:
+    (index of the first text, place of the part in it, bytes, starts)."""
+    for first, data, start in blocks(texts):
+        if len(start) > 2 or len(data) < strings + LENGTH:
+            yield first, 0, data, start
+        else:
+            for at in range(0, len(data) - LENGTH + 1, strings):
+                part = data[at:at + strings + LENGTH - 1]
+                yield first, at, part, np.array([0, len(part)])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], strings: int = STRINGS) -> Iterator[pa.RecordBatch]:
     """(key, text) to the text's runs: representative, hash of all bytes, key,
     first start, number of starts, and whether the representative may occur more
-    than once in the run, as in periodic text."""
+    than once in the run, as in periodic text. A run may end where a part of a
+    long text does; its other half has the same representative, so they meet again."""
     for batch in batches:
-        for first, data, start in blocks(batch.column(1)):
+        for first, before, data, start in _parts(batch.column(1), strings):
             if len(data) < LENGTH:
                 continue
             rolling = Rolling(data)
@@ -84,7 +99,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             recurs = np.searchsorted(other, at + size + SPAN - 1) > np.searchsorted(one, at)
             keys = batch.column(0).take(pa.array(doc[at] + first))
             columns = [pa.array(smallest[at].view(np.int64)), pa.array(whole.view(np.int64)), keys,
-                       pa.array((at - start[doc[at]]).astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(recurs)]
+                       pa.array((at - start[doc[at]] + before).astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(recurs)]
             yield pa.RecordBatch.from_arrays(columns, ["least", "whole", "key", "at", "size", "recurs"])
 
 

@@ -87,3 +87,12 @@ def test_stored_documents_match_brute_force(spark, data_root, size):
     want = {d.doc_id: hashlib.sha256(k).hexdigest() for d, k in zip(docs, brute_force([d.text for d in docs]))}
     got = {r.doc_id: r.kept_sha256 for r in repeated_passages_job(spark, f"{data_root}/{size}").collect()}
     assert got == want
+
+
+def test_texts_longer_than_a_block(spark):
+    rng = random.Random(8)
+    long = ["".join(rng.choices("abcdefgh ", k=300_000)) for _ in range(2)]
+    texts = [long[0], long[1][:262_000] + long[0][262_000:263_000] + long[1][262_000:], long[0][100_000:100_300], "x" * 263_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = {r.carried.doc_id: bytes(r.kept) for r in without_repeated_passages(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force(texts)
