@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Labels whose pairs are counted to find how frequent the best pairs are.
+PROBE = 200
+
 
 def basket_items(df: DataFrame, basket: str, item: str, attrs: Sequence[str] = ()) -> DataFrame:
     """Distinct (basket, item, attrs...) rows with a non-null item."""
@@ -49,3 +52,28 @@ def pair_counts(items: DataFrame, basket: str, item: str, min_baskets: int | Non
     if min_baskets is not None:
         counts = counts.where(F.col("baskets") >= min_baskets)
     return counts
+
+
+def label_pair_counts(items: DataFrame, basket: str, item: str, label: str) -> DataFrame:
+    """Distinct baskets per pair of labels (``<label>_a``, ``<label>_b``), which
+    follow the order of their items. Several items may share a label."""
+    pairs = item_pairs(items, basket, item, [label])
+    return pairs.groupBy(f"{label}_a", f"{label}_b").agg(F.count_distinct(basket).alias("baskets"))
+
+
+def items_of_frequent_pairs(items: DataFrame, basket: str, item: str, label: str, k: int, probe: int = PROBE) -> DataFrame:
+    """The items whose label may be in one of the k most frequent pairs.
+
+    The pairs among the ``probe`` most frequent labels are counted first. The k-th
+    of them is a lower bound for the k-th of all pairs, and no pair is in more
+    baskets than either of its labels, so labels below the bound drop out. Ties
+    with the bound stay.
+    """
+    # Items that share a label may share baskets, so this is at least their number.
+    labels = items.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_baskets"))
+    known = labels.orderBy(F.desc("_baskets")).limit(probe)
+    frequent = items.join(known, items[label].eqNullSafe(known["_label"]), "left_semi")
+    counts = label_pair_counts(frequent, basket, item, label).orderBy(F.desc("baskets")).limit(k).collect()
+    least = counts[-1]["baskets"] if len(counts) == k else 0
+    able = labels.where(F.col("_baskets") >= least)
+    return items.join(able, items[label].eqNullSafe(able["_label"]), "left_semi")

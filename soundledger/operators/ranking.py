@@ -10,6 +10,8 @@ partition and add the row counts of all earlier partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,9 +90,22 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def dense_rank_within(df: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
-    """``dense_rank()`` by a measure, descending, inside each group."""
-    w = Window.partitionBy(*group).orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn(name, F.dense_rank().over(w))
+    """``dense_rank()`` by a measure, descending, nulls last, inside each group.
+
+    A group's rank counts its distinct values, so these are numbered in one
+    distributed order over all groups; a value's rank is its distance from the
+    first value of its group. However large a group is, its values are ranked by
+    as many tasks as they fill.
+    """
+    values = df.select(*group, measure).distinct()
+    order = [*[F.col(c).asc_nulls_first() for c in group], F.col(measure).desc_nulls_last()]
+    placed = global_row_number(values, order, "_pos")
+    first = placed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group]).agg(F.min("_pos").alias("_first"))
+    same_group = reduce(and_, [placed[c].eqNullSafe(first[f"_of_{c}"]) for c in group])
+    ranks = placed.join(first, same_group).select(
+        *[F.col(c).alias(f"_at_{c}") for c in (*group, measure)], (F.col("_pos") - F.col("_first") + 1).cast("int").alias("_rank"))
+    same_value = reduce(and_, [df[c].eqNullSafe(ranks[f"_at_{c}"]) for c in (*group, measure)])
+    return df.join(ranks, same_value).select(*[df[c] for c in df.columns], F.col("_rank").alias(name))
 
 
 def ntile_from_position(position: Column, total: Column, tiles: int) -> Column:

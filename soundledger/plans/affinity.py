@@ -7,36 +7,39 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundledger.operators.baskets import basket_items, item_pairs, pair_counts
+from soundledger.operators.baskets import basket_items, items_of_frequent_pairs, label_pair_counts, pair_counts
 from soundledger.operators.graph import connected_components, weighted_pagerank
 from soundledger.operators.ranking import top_k
-from soundledger.plans.common import albums, artists, genres, invoice_lines, store_job, tracks
+from soundledger.plans.common import albums, artists, genres, invoices, store_job, tracks
 from soundledger.sources.store import Store
+from soundledger.sources.workspace import ensure_checkpoints
 
 
-def _named_pairs(items: DataFrame, item: str, label: str, out: tuple[str, str], k: int) -> DataFrame:
-    """Top-k label pairs by distinct orders, pairs oriented by item id."""
-    pairs = item_pairs(items, "invoice_id", item, [] if label == item else [label])
+def _top_pairs(counted: DataFrame, label: str, out: tuple[str, str], k: int) -> DataFrame:
     a, b = out
-    # Ids may share a label; labels themselves are distinct within an order.
-    orders = F.count(F.lit(1)) if label == item else F.count_distinct("invoice_id")
-    counted = pairs.groupBy(F.col(f"{label}_a").alias(a), F.col(f"{label}_b").alias(b)).agg(
-        orders.alias("frequency")
-    )
-    return top_k(counted, [F.col("frequency").desc(), F.col(a).asc_nulls_last(), F.col(b).asc_nulls_last()], k)
+    named = counted.select(F.col(f"{label}_a").alias(a), F.col(f"{label}_b").alias(b), F.col("baskets").alias("frequency"))
+    return top_k(named, [F.col("frequency").desc(), F.col(a).asc_nulls_last(), F.col(b).asc_nulls_last()], k)
+
+
+def _sold_tracks(store: Store, *columns: str) -> DataFrame:
+    """(invoice_id, columns of the track) of current invoices, each track once."""
+    sold = store.invoice_line.select("invoice_id", "track_id").join(invoices(store), "invoice_id").distinct()
+    return sold.join(tracks(store).select("track_id", *columns), "track_id")
 
 
 def genre_pairs(store: Store, k: int = 10) -> DataFrame:
     """The k genre-name pairs in the most orders; the smaller name first."""
-    named = (
-        invoice_lines(store)
-        .join(tracks(store).select("track_id", "genre_id"), "track_id")
-        .join(genres(store), "genre_id")
-    )
-    items = basket_items(named, "invoice_id", "genre_name")
-    return _named_pairs(items, "genre_name", "genre_name", ("genre_1", "genre_2"), k).select(
-        "genre_1", "genre_2", "frequency"
-    )
+    items = basket_items(_sold_tracks(store, "genre_id").join(genres(store), "genre_id"), "invoice_id", "genre_name")
+    return _top_pairs(pair_counts(items, "invoice_id", "genre_name"), "genre_name", ("genre_1", "genre_2"), k)
+
+
+def _top_label_pairs(items: DataFrame, item: str, label: str, out: tuple[str, str], k: int) -> DataFrame:
+    """The k label pairs in the most orders. Labels that cannot reach the k-th
+    place are dropped before pairs are formed."""
+    ensure_checkpoints(items.sparkSession)
+    items = items.checkpoint()
+    able = items_of_frequent_pairs(items, "invoice_id", item, label, k)
+    return _top_pairs(label_pair_counts(able, "invoice_id", item, label), label, out, k)
 
 
 def artist_pairs(store: Store, k: int = 10) -> DataFrame:
@@ -44,24 +47,19 @@ def artist_pairs(store: Store, k: int = 10) -> DataFrame:
     artist ids (lower id first) and then named, so a shared name can pair
     with itself or appear in both orders."""
     named = (
-        invoice_lines(store)
-        .join(tracks(store).select("track_id", "album_id"), "track_id")
+        _sold_tracks(store, "album_id")
         .join(albums(store).select("album_id", "artist_id"), "album_id")
         .join(artists(store), "artist_id")
     )
     items = basket_items(named, "invoice_id", "artist_id", ["artist_name"])
-    return _named_pairs(items, "artist_id", "artist_name", ("artist_1", "artist_2"), k)
+    return _top_label_pairs(items, "artist_id", "artist_name", ("artist_1", "artist_2"), k)
 
 
 def album_pairs(store: Store, k: int = 10) -> DataFrame:
     """The k album-title pairs in the most orders, formed from album ids."""
-    named = (
-        invoice_lines(store)
-        .join(tracks(store).select("track_id", "album_id"), "track_id")
-        .join(albums(store).select("album_id", "album_title"), "album_id")
-    )
+    named = _sold_tracks(store, "album_id").join(albums(store).select("album_id", "album_title"), "album_id")
     items = basket_items(named, "invoice_id", "album_id", ["album_title"])
-    return _named_pairs(items, "album_id", "album_title", ("album_1", "album_2"), k)
+    return _top_label_pairs(items, "album_id", "album_title", ("album_1", "album_2"), k)
 
 
 def track_pairs(store: Store, min_orders: int = 5) -> DataFrame:

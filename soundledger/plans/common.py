@@ -38,8 +38,13 @@ def lines(store: Store) -> DataFrame:
 
 
 def invoice_lines(store: Store, country: str | None = None, invoice_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct lines of current invoices, with the chosen invoice columns."""
-    return lines(store).join(invoices(store, country, invoice_cols), "invoice_id")
+    """Distinct lines of current invoices, with the chosen invoice columns.
+
+    Copies of a line share its invoice, so they are dropped where the join has
+    brought them together: the lines are shuffled once, and those of other
+    invoices not at all when the wanted invoices are few enough to broadcast."""
+    sold = store.invoice_line.select(*LINE_COLS)
+    return sold.join(invoices(store, country, invoice_cols), "invoice_id").distinct()
 
 
 def tracks(store: Store) -> DataFrame:

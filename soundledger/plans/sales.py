@@ -61,16 +61,17 @@ def top_selling_tracks(store: Store, country: str = "USA") -> DataFrame:
 
 
 def _genre_artist_sales(store: Store, country: str) -> tuple[DataFrame, DataFrame]:
-    facts = invoice_lines(store, country, ["total"])
+    """Invoice totals per track, and the same per (genre, artist) name."""
+    per_track = _per_track(invoice_lines(store, country, ["total"]), F.sum("total").alias("sales"))
     grouped = (
-        facts.join(tracks(store).select("track_id", "album_id", "genre_id"), "track_id")
+        per_track.join(tracks(store).select("track_id", "album_id", "genre_id"), "track_id")
         .join(genres(store), "genre_id")
         .join(albums(store).select("album_id", "artist_id"), "album_id", "left")
         .join(artists(store), "artist_id", "left")
         .groupBy(F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"))
-        .agg(F.sum("total").cast(MONEY).alias("genre_sales"))
+        .agg(F.sum("sales").cast(MONEY).alias("genre_sales"))
     )
-    return facts, grouped
+    return per_track, grouped
 
 
 def genre_artist_sales_share(store: Store, country: str = "USA", with_rank: bool = False) -> DataFrame:
@@ -79,8 +80,8 @@ def genre_artist_sales_share(store: Store, country: str = "USA", with_rank: bool
     of that country's lines. Lines without a genre only enter the whole, so
     shares may total under 100. ``with_rank`` adds the artist's dense rank
     within the genre."""
-    facts, grouped = _genre_artist_sales(store, country)
-    whole = facts.agg(F.sum("total").cast(MONEY)).scalar()
+    per_track, grouped = _genre_artist_sales(store, country)
+    whole = per_track.agg(F.sum("sales").cast(MONEY)).scalar()
     out = grouped.withColumn("total_sales", whole).withColumn(
         "percent_sales", percent(F.col("genre_sales"), F.col("total_sales"))
     )

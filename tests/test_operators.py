@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from soundledger.operators.baskets import basket_items, pair_counts
+from soundledger.operators.baskets import basket_items, item_pairs, items_of_frequent_pairs, label_pair_counts, pair_counts
 from soundledger.operators.graph import connected_components, weighted_pagerank
-from soundledger.operators.ranking import global_rank, global_row_number, ntile_from_position, top_n_per_group
+from soundledger.operators.ranking import dense_rank_within, global_rank, global_row_number, ntile_from_position, top_n_per_group
 from soundledger.operators.sequence import sequence_neighbours
 
 
@@ -112,3 +112,36 @@ def test_connected_components_union_find(spark):
         ra, rb = find(a), find(b)
         parent[max(ra, rb)] = min(ra, rb)
     assert got == {n: min(m for m in parent if find(m) == find(n)) for n in parent}
+
+
+def test_frequent_label_pairs_need_few_items(spark):
+    rnd = random.Random(4)
+    names = {i: None if i == 7 else f"name {i // 2 * 2 if i < 20 else i}" for i in range(300)}  # some items share a name
+    rows = {(b, min(299, int(rnd.paretovariate(0.6)))) for b in range(400) for _ in range(12)}
+    items = spark.createDataFrame([(b, i, names[i]) for b, i in rows], "b long, item long, label string")
+    baskets = defaultdict(set)
+    for b, i in rows:
+        baskets[b].add(i)
+    brute = Counter(p for s in baskets.values() for p in {(names[x], names[y]) for x, y in itertools.combinations(sorted(s), 2)})
+    for k, probe in ((10, 15), (3, 2), (10**6, 15)):
+        able = items_of_frequent_pairs(items, "b", "item", "label", k, probe)
+        got = {(r.label_a, r.label_b): r.baskets for r in label_pair_counts(able, "b", "item", "label").collect()}
+        assert got.items() <= brute.items()
+        kth = sorted(brute.values(), reverse=True)[:k][-1]
+        assert all(pair in got for pair, n in brute.items() if n >= kth)
+        if k == 10:
+            assert item_pairs(able, "b", "item").count() < item_pairs(items, "b", "item").count() / 2
+
+
+def test_dense_rank_within_matches_window(spark):
+    rnd = random.Random(6)
+    rows = [(i, rnd.choice(["big"] * 8 + ["small", None]), rnd.choice([None, *range(60)])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, g string, v int").repartition(5)
+    ranked = dense_rank_within(df, ["g"], "v", "rk")
+    values = defaultdict(set)
+    for _, g, v in rows:
+        values[g].add(v)
+    place = {g: {v: i for i, v in enumerate(sorted(vs, key=lambda v: (v is None, -(v or 0))), 1)} for g, vs in values.items()}
+    assert sorted((r.id, r.rk) for r in ranked.collect()) == [(i, place[g][v]) for i, g, v in rows]
+    # No window holds a whole group.
+    assert "dense_rank" not in ranked._jdf.queryExecution().toString()

@@ -5,6 +5,7 @@ import pytest
 
 from soundledger import Store
 from soundledger.plans import affinity, customers, geography, quality, retention, sales, trends
+from soundledger.plans.common import invoice_lines
 
 REPORTS = [
     sales.genre_sales_rank, sales.top_selling_tracks, sales.genre_artist_sales_share, sales.top_albums,
@@ -45,3 +46,14 @@ def test_scans_read_only_needed_columns(store):
     text = sales.genre_sales_rank(store)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<invoice_id:bigint,billing_country:string,recorded_at:timestamp_ntz>" in text
     assert "ReadSchema: struct<track_id:bigint,genre_id:bigint>" in text
+
+
+def test_order_lines_are_shuffled_once(spark, store):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(invoice_lines(store))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and all("hashpartitioning(invoice_id" in line for line in exchanges)
