@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from soundledger.functions import MONEY, hour_start
 from soundledger.plans.maintenance import INVOICE_BUCKET_WIDTH, invoice_bucket, upsert_invoices
+from soundledger.sources.database import Database
 from soundledger.sources.store import current_versions, schema_of
 from soundledger.sources.tables import TableFolder, TableState
 
@@ -40,16 +41,10 @@ def start_invoice_ingest(spark: SparkSession, source: str, sink: str, checkpoint
     """Keep the sink's ``invoice`` table at the current version of every
     invoice: each micro-batch is merged by latest recorded_at, so re-deliveries
     add nothing and a late row wins only if it was recorded later."""
-    folder = TableFolder(spark, sink)
+    tables = Database(spark, sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _once(folder, batch_id, "invoice_ingest"):
-            return
-        state = folder.state("invoice")
-        if state is None:
-            folder.commit({"invoice": TableState(batch.schema.json(), {})}, _meta(folder))
-        upsert_invoices(folder, batch)
-        folder.commit({}, _meta(folder, invoice_ingest_batch=batch_id))
+        upsert_invoices(tables, batch)  # merging a batch again changes nothing
 
     return (read_stream(spark, source, "invoice", files_per_batch).writeStream
             .foreachBatch(merge).option("checkpointLocation", checkpoint).start())

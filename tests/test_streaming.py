@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from soundledger import Store
 from soundledger.plans.customers import buyer_facts
+from soundledger.plans.maintenance import stored_invoices
+from soundledger.sources.database import Database
 from soundledger.sources.store import SCHEMAS, current_versions
 from soundledger.sources.tables import TableFolder
 from soundledger.streaming import jobs
@@ -70,7 +72,7 @@ def test_invoice_ingest_restart(spark, run_dir):
     start = lambda: jobs.start_invoice_ingest(spark, f"{run_dir}/in", f"{run_dir}/sink", f"{run_dir}/ck", 1)
     run_with_restart(spark, start, paths, f"{run_dir}/in")
     want = current_versions(spark.createDataFrame(ROWS["invoice"], SCHEMAS["invoice"]))
-    assert bag(TableFolder(spark, f"{run_dir}/sink").read("invoice")) == bag(want)
+    assert bag(stored_invoices(Database(spark, f"{run_dir}/sink"))) == bag(want)
 
 
 def test_line_ingest_appends_once(spark, run_dir):
