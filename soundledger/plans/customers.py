@@ -3,13 +3,15 @@ segments and order sequences."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundledger.functions import MONEY, exact_mean, full_name, ratio
 from soundledger.operators.ranking import global_row_number, ntile_from_position, top_n_per_group
 from soundledger.operators.sequence import sequence_neighbours
-from soundledger.plans.common import genres, invoice_lines, lines, store_job, tracks
+from soundledger.plans.common import genres, invoice_lines, invoices, lines, store_job, tracks
 from soundledger.sources.store import Store
 from soundledger.sources.workspace import ensure_checkpoints
 
@@ -263,6 +265,50 @@ def rfm_segments(store: Store) -> DataFrame:
     ).select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm")
 
 
+def loyalty_purchasing_habits(store: Store, years: Sequence[int] | None = None) -> DataFrame:
+    """How often long-term and new customers buy, how much at a time and in all.
+    Long-term customers made their first purchase in ``years``, by default the
+    two earliest years with invoices. Orders without tracks have a basket of 0;
+    one-time buyers have no days between orders."""
+    year = F.year("invoice_date")
+    early = (store.invoice.agg(F.slice(F.sort_array(F.collect_set(year)), 1, 2)).scalar() if years is None
+             else F.array(*map(F.lit, years)).cast("array<int>"))
+    baskets = store.invoice_line.where("track_id is not null").select("invoice_id", "track_id").distinct().groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("tracks"))
+    orders = invoices(store, cols=["customer_id", "invoice_date", "total"]).join(baskets, "invoice_id", "left")
+    buyers = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"),
+        F.sum(F.coalesce("tracks", F.lit(0))).alias("tracks"), F.sum("total").alias("spent"))
+    kind = F.when(F.array_contains(early, F.year("first")), "Long-Term Users").otherwise("New Users")
+    pause = F.when(F.col("orders") > 1, F.datediff("last", "first") / (F.col("orders") - 1))
+    return buyers.groupBy(kind.alias("customer_type")).agg(
+        F.count(F.lit(1)).alias("customers"), ratio(F.sum("orders"), F.count(F.lit(1))).alias("orders_per_customer"),
+        F.avg(pause).alias("days_between_orders"), ratio(F.sum("tracks"), F.sum("orders")).alias("basket_size"),
+        ratio(F.sum("spent"), F.count(F.lit(1))).alias("spend_per_customer"))
+
+
+def discount_impact(store: Store) -> DataFrame:
+    """Customers won with a discounted first order against all others: how many
+    came back, what they spent, and what discounts they got in all. A line is
+    discounted if it costs less than its track's list price. The first order is
+    the earliest invoice, ties to the smaller id."""
+    listed = store.track.select("track_id", F.col("unit_price").alias("list_price"))
+    cut = F.col("list_price") - F.col("unit_price")
+    discounts = lines(store).join(listed, "track_id").where(cut > 0).groupBy("invoice_id").agg(
+        F.coalesce(F.sum(cut * F.col("quantity")), F.lit(0)).alias("given"))
+    orders = invoices(store, cols=["customer_id", "invoice_date", "total"]).join(discounts, "invoice_id", "left")
+    first = F.min(F.struct("invoice_date", "invoice_id", F.col("given").isNotNull().alias("discounted")))
+    buyers = orders.groupBy("customer_id").agg(
+        first["discounted"].alias("discounted"), F.count(F.lit(1)).alias("orders"), F.sum("total").alias("spent"), F.sum("given").alias("given"))
+    customers, repeat = F.count(F.lit(1)), F.count(F.when(F.col("orders") > 1, True))
+    return buyers.groupBy(F.when(F.col("discounted"), "Discounted").otherwise("Full price").alias("first_order")).agg(
+        customers.alias("customers"), repeat.alias("repeat_buyers"), ratio(repeat, customers).alias("repeat_rate"),
+        F.sum("spent").cast(MONEY).alias("revenue"), ratio(F.sum("spent"), customers).alias("revenue_per_customer"),
+        F.coalesce(F.sum("given"), F.lit(0)).cast(MONEY).alias("discount_given"))
+
+
+loyalty_purchasing_habits_job = store_job(loyalty_purchasing_habits)
+discount_impact_job = store_job(discount_impact)
 top_customers_by_country_job = store_job(top_customers_by_country)
 top_track_per_customer_job = store_job(top_track_per_customer)
 purchase_frequency_job = store_job(purchase_frequency)
