@@ -4,6 +4,9 @@ Spark creates, replaces and alters them; this module only names them. A table
 split by a column is merged into by replacing the parts that change: Spark
 writes the new files aside and moves them in at the end, so a job that dies
 leaves the old parts or some new ones, and running it again completes them.
+
+A job that works in numbered batches keeps what each batch adds as one part of a
+table. Running a batch again replaces its part, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -49,6 +52,12 @@ class Database:
         if column.lower() not in map(str.lower, self.read(name).columns):
             self.spark.sql(f"ALTER TABLE {self.table(name)} ADD COLUMNS ({column} {data_type})")
 
+    def parts_of(self, name: str, rows: DataFrame, split_by: str) -> DataFrame:
+        """The stored rows of those parts that ``rows`` touch."""
+        touched = [part[0] for part in rows.select(split_by).distinct().collect()]
+        part = F.col(split_by)
+        return self.read(name).where(part.isin(touched) | (part.isNull() & F.lit(None in touched)))
+
     def merge(self, name: str, rows: DataFrame, split_by: str, merged: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the parts that ``rows`` touch by ``merged`` of their stored and
         new rows. ``merged`` must keep each row's part and give the same rows if
@@ -56,10 +65,31 @@ class Database:
         if not self.exists(name):
             self.replace(name, merged(rows), split_by)
             return
-        touched = [part[0] for part in rows.select(split_by).distinct().collect()]
-        if touched:
-            held = self.read(name).where(F.col(split_by).isin(touched)).select(rows.columns)
+        held = self.parts_of(name, rows, split_by).select(rows.columns)
+        if not rows.isEmpty():
             (merged(held.unionByName(rows)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(split_by).parquet(self.path(name)))
             self.spark.sql(f"ALTER TABLE {self.table(name)} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(self.table(name))
+
+    def put_batch(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Store what a batch adds to a table, in place of what an earlier attempt
+        at the same batch left there. Other batches' files are not touched."""
+        (rows.withColumn("batch", F.lit(int(batch)).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path(name)))
+        if not self.exists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+            self.spark.sql(f"CREATE TABLE {self.table(name)} ({columns}, batch BIGINT) USING parquet "
+                           f"PARTITIONED BY (batch) LOCATION '{self.path(name)}'")
+            self.spark.sql(f"ALTER TABLE {self.table(name)} RECOVER PARTITIONS")  # those of an earlier session
+        self.spark.sql(f"ALTER TABLE {self.table(name)} ADD IF NOT EXISTS PARTITION (batch = {int(batch)})")
+        self.spark.catalog.refreshTable(self.table(name))
+
+    def batch(self, name: str, batch: int) -> DataFrame:
+        """What one batch added to a table."""
+        return self.read(name).where(F.col("batch") == batch).drop("batch")
+
+    def has_batch(self, name: str, batch: int) -> bool:
+        """Whether a batch has been stored in a table."""
+        return self.exists(name) and bool(
+            self.spark.sql(f"SHOW PARTITIONS {self.table(name)} PARTITION (batch = {int(batch)})").take(1))

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the invoice and order-line streams.
 
-Every job keeps its progress in a Spark checkpoint folder and its results in
-a ``TableFolder``; a micro-batch commits all of its state in one step and
-records its batch id, so a batch replayed after a failure is skipped and a
-stopped query resumes where it left off.
+Every job keeps its progress and keyed state in a Spark checkpoint folder and
+its results in tables of a ``Database``. A batch stores what it adds as a part of
+its own, so one that runs again after a failure replaces that part, and a stopped
+query resumes where it left off.
 """

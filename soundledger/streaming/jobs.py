@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from soundledger.functions import MONEY, hour_start
-from soundledger.plans.maintenance import INVOICE_BUCKET_WIDTH, invoice_bucket, upsert_invoices
+from soundledger.plans.maintenance import upsert_invoices
 from soundledger.sources.database import Database
-from soundledger.sources.store import current_versions, schema_of
-from soundledger.sources.tables import TableFolder, TableState
+from soundledger.sources.store import schema_of
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,17 +25,6 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def _once(folder: TableFolder, batch_id: int, query: str) -> bool:
-    """True if this micro-batch was already committed."""
-    return folder.meta().get(f"{query}_batch", -1) >= batch_id
-
-
-def _meta(folder: TableFolder, **updates) -> dict:
-    meta = dict(folder.meta())
-    meta.update(updates)
-    return meta
-
-
 # current invoices ----------------------------------------------------------------------------
 
 def start_invoice_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -67,20 +58,52 @@ def start_line_ingest(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 # hourly revenue with a late-row cut ----------------------------------------------------------
 
-HOURLY_STATE = ("seen_invoices", "hourly_open", "hourly_final")
+_ARRIVAL = ("recorded_at", "invoice_date", "billing_country", "total")
+
+
+def _as_text(stream: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Columns as text, in which nulls, decimals and microseconds survive pandas.
+    Times of one column sort as text just as they do as times."""
+    return stream.select("invoice_id", *[F.col(c).cast("string").alias(c) for c in columns])
+
 
+def _first_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All rows of an invoice id, with a mark on the one that arrived first."""
+    first = None
+    for rows in batches:
+        out = []
+        for row in rows[list(_ARRIVAL)].itertuples(index=False, name=None):
+            if not state.exists and (first is None or row[0] < first[0]):
+                first, row = row, first
+            if row:
+                out.append((*row, False))
+        yield pd.DataFrame(out, columns=[*_ARRIVAL, "first"])
+    if first:
+        state.update((True,))
+        yield pd.DataFrame([(*first, True)], columns=[*_ARRIVAL, "first"])
 
-def ts(v: str | None) -> F.Column:
-    return F.lit(v).cast("timestamp_ntz")
 
+def _latest(*times: dt.datetime | None) -> dt.datetime | None:
+    return max((t for t in times if t), default=None)
 
-def _ts_or_none(v) -> str | None:
-    return None if v is None else str(v)
 
+def _before(rows: DataFrame) -> DataFrame:
+    """(recorded_at, latest invoice date of the rows recorded earlier). Running
+    maxima within each hour of arrival meet those of the hours before, so only
+    one row for each hour is ordered in one task."""
+    times = rows.groupBy("recorded_at").agg(F.max("invoice_date").alias("_date")).withColumn(
+        "_hour", hour_start(F.col("recorded_at")))
+    hours = times.groupBy("_hour").agg(F.max("_date").alias("_date"))
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_hour", F.max("_date").over(earlier_hours).alias("_hours_before"))
+    within = Window.partitionBy("_hour").orderBy("recorded_at").rowsBetween(Window.unboundedPreceding, -1)
+    return times.withColumn("_within", F.max("_date").over(within)).join(hours, "_hour").select(
+        "recorded_at", F.greatest("_within", "_hours_before").alias("_before"))
 
-def _later(a: str | None, b: str | None) -> str | None:
-    vals = [dt.datetime.fromisoformat(v) for v in (a, b) if v]
-    return str(max(vals)) if vals else None
+
+def _hour_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("billing_country", "hour").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("invoices").cast("bigint").alias("invoices"))
 
 
 def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -90,148 +113,115 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
     A row's watermark is the latest invoice_date of all rows recorded
     strictly before it, minus ``delay_hours``; rows before their watermark are
     dropped, as are rows of an invoice id that arrived before (first arrival
-    wins). The maxima carried between batches are part of the committed
-    batch state, so for a stream in recorded_at order the result does not
-    depend on how rows fall into batches. Hours whose end has passed the
-    watermark are final and are appended once to ``hourly_final``; the rest
-    stay in ``hourly_open``.
+    wins; the ids are kept in streaming state). Each batch stores the hours that
+    its watermark ends, once, in ``hourly_final``, those still open in
+    ``hourly_open`` and the latest dates so far in ``hourly_progress``. It starts
+    from what the batch before it stored, so for a stream in recorded_at order the
+    result does not depend on how rows fall into batches, and a batch may run again.
     """
-    folder = TableFolder(spark, sink)
+    tables = Database(spark, sink)
     delay = F.make_dt_interval(F.lit(0), F.lit(delay_hours))
+    arrivals = _as_text(read_stream(spark, source, "invoice", files_per_batch), _ARRIVAL).groupBy(
+        "invoice_id").applyInPandasWithState(_first_arrivals, ", ".join(f"{c} string" for c in _ARRIVAL) + ", first boolean",
+                                             "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if _once(folder, batch_id, "hourly"):
-            return
-        if folder.state("seen_invoices") is None:
-            hours0 = batch.select("billing_country", hour_start(F.col("invoice_date")).alias("hour"),
-                                  F.col("total").cast(MONEY).alias("revenue"),
-                                  F.lit(0).cast("bigint").alias("invoices")).limit(0)
-            folder.commit({"seen_invoices": TableState(batch.select("invoice_id").schema.json(), {}),
-                           "hourly_open": TableState(hours0.schema.json(), {}),
-                           "hourly_final": TableState(hours0.schema.json(), {})}, folder.meta())
-        meta = folder.meta()
-        base = folder.version()
-        last_at, max_lt, max_eq = meta.get("last_at"), meta.get("max_lt"), meta.get("max_eq")
-        rows = batch.select("invoice_id", "billing_country", "invoice_date", "total", "recorded_at")
-        # Rows carried in from earlier batches that were recorded strictly before this row.
-        if last_at is None:
-            carried = F.lit(None).cast("timestamp_ntz")
-        else:
-            carried = F.when(F.col("recorded_at") > ts(last_at), F.greatest(ts(max_lt), ts(max_eq))).otherwise(ts(max_lt))
-        # Running maximum over strictly earlier arrival times of this batch: one row per
-        # distinct recorded_at, and a micro-batch is bounded by the trigger.
-        per_time = rows.groupBy("recorded_at").agg(F.max("invoice_date").alias("_m"))
-        earlier = Window.orderBy("recorded_at").rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_time.select("recorded_at", F.max("_m").over(earlier).alias("_before"))
-        marked = rows.join(prefix, "recorded_at").withColumn("_wm", F.greatest("_before", carried) - delay)
-        first = Window.partitionBy("invoice_id").orderBy("recorded_at")
-        fresh = marked.join(folder.read("seen_invoices"), "invoice_id", "left_anti").withColumn(
-            "_first", F.row_number().over(first) == 1)
-        kept = fresh.where(F.col("_first") & (F.col("_wm").isNull() | (F.col("invoice_date") >= F.col("_wm"))))
-        added = kept.groupBy("billing_country", hour_start(F.col("invoice_date")).alias("hour")).agg(
-            F.sum("total").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("invoices"))
-        open_rows = folder.read("hourly_open").unionByName(added).groupBy("billing_country", "hour").agg(
-            F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("invoices").cast("bigint").alias("invoices"))
-
-        t_new = _later(last_at, _ts_or_none(rows.agg(F.max("recorded_at")).first()[0]))
-        if t_new is None:
-            folder.commit({}, _meta(folder, hourly_batch=batch_id), expect=base)
-            return
-        at_new, lt_new = rows.agg(F.max(F.when(F.col("recorded_at") == ts(t_new), F.col("invoice_date"))),
-                                  F.max(F.when(F.col("recorded_at") < ts(t_new), F.col("invoice_date")))).first()
-        if last_at == t_new:
-            eq, lt = _later(max_eq, _ts_or_none(at_new)), _later(max_lt, _ts_or_none(lt_new))
-        else:
-            eq = _ts_or_none(at_new)
-            lt = _later(_later(max_lt, max_eq), _ts_or_none(lt_new))
+        rows = batch.select(F.col("recorded_at").cast("timestamp_ntz"), F.col("invoice_date").cast("timestamp_ntz"),
+                            "billing_country", F.col("total").cast(MONEY), "first").persist()
+        known = tables.batch("hourly_progress", batch_id - 1).first() if batch_id else None
+        last, at_last, before_last = known or (None, None, None)
+        # Rows of earlier batches that were recorded strictly before this row.
+        carried = F.when(F.col("recorded_at") > F.lit(last), F.lit(_latest(at_last, before_last))).otherwise(F.lit(before_last))
+        mark = F.greatest("_before", carried.cast("timestamp_ntz")) - delay
+        in_time = mark.isNull() | (F.col("invoice_date") >= mark)
+        added = rows.where("first").join(_before(rows), "recorded_at").where(in_time).select(
+            "billing_country", hour_start(F.col("invoice_date")).alias("hour"), F.col("total").alias("revenue"),
+            F.lit(1).cast("bigint").alias("invoices"))
+        hours = _hour_totals(tables.batch("hourly_open", batch_id - 1).unionByName(added) if batch_id else added)
+
+        newest = rows.agg(F.max("recorded_at")).first()[0]
+        if newest:
+            latest = rows.agg(F.max(F.when(F.col("recorded_at") == F.lit(newest), F.col("invoice_date"))),
+                              F.max(F.when(F.col("recorded_at") < F.lit(newest), F.col("invoice_date")))).first()
+            if newest == last:
+                at_last, before_last = _latest(at_last, latest[0]), _latest(before_last, latest[1])
+            else:
+                at_last, before_last = latest[0], _latest(at_last, before_last, latest[1])
+            last = newest
         # A later batch may still bring rows of the last arrival time, which are judged without it.
-        watermark = ts(lt) - delay if lt else F.lit(None).cast("timestamp_ntz")
-        ended = (F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(1))) <= watermark
-        done = open_rows.where(ended)
-        still = open_rows.where(~ended | watermark.isNull())
-        final_state = folder.state("hourly_final")
-        seen_state = folder.state("seen_invoices")
-        final_parts = {"all": list(final_state.parts.get("all", [])) + folder.stage(done)["all"]}
-        seen_parts = {"all": list(seen_state.parts.get("all", []))
-                      + folder.stage(rows.select("invoice_id").distinct())["all"]}
-        folder.commit(
-            {"hourly_open": TableState(final_state.schema, folder.stage(still)),
-             "hourly_final": TableState(final_state.schema, final_parts),
-             "seen_invoices": TableState(seen_state.schema, seen_parts)},
-            _meta(folder, hourly_batch=batch_id, last_at=t_new, max_lt=lt, max_eq=eq), expect=base)
+        ended = F.coalesce(F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(1))
+                           <= F.lit(before_last).cast("timestamp_ntz") - delay, F.lit(False))
+        tables.put_batch("hourly_final", hours.where(ended), batch_id)
+        tables.put_batch("hourly_open", hours.where(~ended), batch_id)
+        progress = spark.createDataFrame([(last, at_last, before_last)],
+                                         "last timestamp_ntz, at_last timestamp_ntz, before_last timestamp_ntz")
+        tables.put_batch("hourly_progress", progress, batch_id)  # stored last: the batch is complete
+        rows.unpersist()
 
-    return (read_stream(spark, source, "invoice", files_per_batch).writeStream
-            .foreachBatch(step).option("checkpointLocation", checkpoint).start())
+    return arrivals.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
 
 
-def hourly_revenue_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Final hours followed by the still-open ones, as of the last batch."""
-    folder = TableFolder(spark, sink)
-    return folder.read("hourly_final").unionByName(folder.read("hourly_open"))
+def hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """Final hours and those still open, as of the last complete batch."""
+    tables = Database(spark, sink)
+    last = tables.read("hourly_progress").agg(F.max("batch")).first()[0]
+    final = tables.read("hourly_final").where(F.col("batch") <= last).drop("batch")
+    return final.unionByName(tables.batch("hourly_open", last))
 
 
 # per-customer running totals -----------------------------------------------------------------
 
+_VERSION = ("recorded_at", "customer_id", "invoice_date", "total")
+
+
+def _version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a batch changes about one invoice: its new latest version counts
+    (+1) and the one that it replaces no longer does (-1)."""
+    held = newest = state.getOption
+    for rows in batches:
+        for row in rows[list(_VERSION)].itertuples(index=False, name=None):
+            if newest is None or row[0] > newest[0]:
+                newest = row
+    if newest is not held:
+        state.update(newest)
+        changes = [(*newest[1:], 1)] + ([(*held[1:], -1)] if held else [])
+        yield pd.DataFrame(changes, columns=[*_VERSION[1:], "sign"])
+
+
 def start_customer_last_order(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               files_per_batch: int | None = None) -> StreamingQuery:
-    """Per customer: distinct invoices, total of their latest versions and the
-    latest invoice time. Each batch first finds which invoices it changes
-    against the stored current versions, then adds +1/-1 order and total
-    deltas; only customers who lose an invoice to another customer or date
-    are recounted from the stored invoices."""
-    folder = TableFolder(spark, sink)
+    """Keep what ``customer_last_orders`` sums up: per batch, customer and
+    invoice time, how many invoices and how much money came or went.
+
+    The latest version of every invoice is kept in streaming state, so a batch
+    costs what it brings, re-deliveries change nothing, and a correction takes
+    back what the older version had added, also from another customer.
+    """
+    tables = Database(spark, sink)
+    changes = _as_text(read_stream(spark, source, "invoice", files_per_batch), _VERSION).groupBy(
+        "invoice_id").applyInPandasWithState(
+        _version_changes, "customer_id string, invoice_date string, total string, sign int",
+        ", ".join(f"{c} string" for c in _VERSION), "append", GroupStateTimeout.NoTimeout)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if _once(folder, batch_id, "customers"):
-            return
-        if folder.state("current") is None:
-            stats0 = batch.select("customer_id", F.lit(0).cast("bigint").alias("invoices"),
-                                  F.col("total").cast(MONEY).alias("total_spent"),
-                                  F.col("invoice_date").alias("last_invoice_at")).limit(0)
-            folder.commit({"current": TableState(batch.schema.json(), {}),
-                           "customers": TableState(stats0.schema.json(), {})}, folder.meta())
-        base = folder.version()
-        current = folder.read("current")
-        stats = folder.read("customers")
-        incoming = current_versions(batch)
-        old = current.select("invoice_id", F.col("customer_id").alias("_oc"), F.col("invoice_date").alias("_od"),
-                             F.col("total").alias("_ot"), F.col("recorded_at").alias("_or"))
-        changes = incoming.join(old, "invoice_id", "left").where(
-            F.col("_or").isNull() | (F.col("recorded_at") > F.col("_or")))
-        plus = changes.select("customer_id", F.lit(1).alias("_n"), F.col("total").cast(MONEY).alias("_t"),
-                              F.col("invoice_date").alias("_d"))
-        minus = changes.where(F.col("_or").isNotNull()).select(
-            F.col("_oc").alias("customer_id"), F.lit(-1).alias("_n"), (-F.col("_ot")).cast(MONEY).alias("_t"),
-            F.lit(None).cast("timestamp_ntz").alias("_d"))
-        delta = plus.unionByName(minus).groupBy("customer_id").agg(
-            F.sum("_n").alias("_n"), F.sum("_t").alias("_t"), F.max("_d").alias("_d"))
-        moved = changes.where(F.col("_or").isNotNull() & (~F.col("_oc").eqNullSafe(F.col("customer_id"))
-                                                          | ~F.col("_od").eqNullSafe(F.col("invoice_date")))
-                              ).select(F.col("_oc").alias("customer_id")).distinct()
-        n = F.coalesce("invoices", F.lit(0)) + F.coalesce("_n", F.lit(0))
-        updated = stats.join(delta, "customer_id", "full").select(
-            "customer_id", n.cast("bigint").alias("invoices"),
-            (F.coalesce("total_spent", F.lit(0)) + F.coalesce("_t", F.lit(0))).cast(MONEY).alias("total_spent"),
-            F.greatest("last_invoice_at", "_d").alias("last_invoice_at"))
-        bucket = invoice_bucket(INVOICE_BUCKET_WIDTH)
-        touched = [str(r[0]) for r in batch.select(bucket.alias("b")).distinct().collect()]
-        cur_state = folder.state("current")
-        parts = dict(cur_state.parts)
-        merged = current_versions(folder.read_buckets("current", touched).unionByName(batch))
-        staged = folder.stage(merged, bucket)
-        for k in touched:
-            parts[k] = staged.get(k, [])
-        new_current = folder.read("current", TableState(cur_state.schema, parts))
-        recount = new_current.join(moved, "customer_id", "left_semi").groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("invoices"), F.sum("total").cast(MONEY).alias("total_spent"),
-            F.max("invoice_date").alias("last_invoice_at"))
-        result = updated.join(moved, "customer_id", "left_anti").unionByName(recount).where(F.col("invoices") > 0)
-        folder.commit({"current": TableState(cur_state.schema, parts),
-                       "customers": TableState(result.schema.json(), folder.stage(result))},
-                      _meta(folder, customers_batch=batch_id), expect=base)
+        total = F.col("total").cast("decimal(10,2)")
+        net = batch.groupBy(F.col("customer_id").cast("bigint"), F.col("invoice_date").cast("timestamp_ntz")).agg(
+            F.sum("sign").alias("invoices"), F.sum(F.when(total.isNotNull(), F.col("sign"))).alias("priced"),
+            F.sum(total * F.col("sign")).cast(MONEY).alias("spent"))
+        tables.put_batch("customer_changes", net, batch_id)
 
-    return (read_stream(spark, source, "invoice", files_per_batch).writeStream
-            .foreachBatch(step).option("checkpointLocation", checkpoint).start())
+    return changes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+
+
+def customer_last_orders(spark: SparkSession, sink: str) -> DataFrame:
+    """Per customer: distinct invoices, total of their latest versions and the
+    latest invoice time, as of the last batch."""
+    sums = [F.sum(c).alias(c) for c in ("invoices", "priced", "spent")]
+    by_time = Database(spark, sink).read("customer_changes").groupBy("customer_id", "invoice_date").agg(*sums)
+    latest = F.max(F.when(F.col("invoices") > 0, F.col("invoice_date"))).alias("last_invoice_at")
+    return by_time.groupBy("customer_id").agg(*sums, latest).where(F.col("invoices") > 0).select(
+        "customer_id", "invoices", F.when(F.col("priced") > 0, F.col("spent")).cast(MONEY).alias("total_spent"),
+        "last_invoice_at")
 
 
 # daily genre units from the line stream joined to the invoice stream -------------------------
@@ -239,12 +229,12 @@ def start_customer_last_order(spark: SparkSession, source: str, sink: str, check
 def start_daily_genre_units(spark: SparkSession, line_source: str, invoice_source: str, track: DataFrame,
                             genre: DataFrame, sink: str, checkpoint: str,
                             files_per_batch: int | None = None) -> StreamingQuery:
-    """Units per invoice day and genre. Distinct lines are joined in a
-    stream-stream join to the invoice stream (one row per invoice id, since
-    all versions share the invoice date), so a line waits in state until its
-    invoice arrives, however late; matched lines are enriched with the
-    catalogue and added to the day totals."""
-    folder = TableFolder(spark, sink)
+    """Keep what ``daily_genre_units`` sums up: the units that each batch adds
+    per invoice day and genre. Distinct lines are joined in a stream-stream join
+    to the invoice stream (one row per invoice id, since all versions share the
+    invoice date), so a line waits in state until its invoice arrives, however
+    late; matched lines are enriched with the catalogue."""
+    tables = Database(spark, sink)
     lines = read_stream(spark, line_source, "invoice_line", files_per_batch).dropDuplicates(["invoice_line_id"])
     inv = (read_stream(spark, invoice_source, "invoice", files_per_batch)
            .select("invoice_id", "invoice_date").dropDuplicates(["invoice_id"])
@@ -254,16 +244,15 @@ def start_daily_genre_units(spark: SparkSession, line_source: str, invoice_sourc
         genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if _once(folder, batch_id, "daily"):
-            return
         added = (batch.join(catalogue, "track_id")
                  .groupBy(F.to_date("invoice_date").alias("day"), "genre_id", "genre_name")
                  .agg(F.sum("quantity").cast("bigint").alias("units")))
-        st = folder.state("daily")
-        prior = folder.read("daily") if st else added.limit(0)
-        total = prior.unionByName(added).groupBy("day", "genre_id", "genre_name").agg(
-            F.sum("units").cast("bigint").alias("units"))
-        folder.commit({"daily": TableState(total.schema.json(), folder.stage(total))},
-                      _meta(folder, daily_batch=batch_id))
+        tables.put_batch("daily_units", added, batch_id)
 
     return matched.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+
+
+def daily_genre_units(spark: SparkSession, sink: str) -> DataFrame:
+    """Units per invoice day and genre, as of the last batch."""
+    return Database(spark, sink).read("daily_units").groupBy("day", "genre_id", "genre_name").agg(
+        F.sum("units").cast("bigint").alias("units"))

@@ -5,6 +5,7 @@ late-row cut, as a row-by-row replay in Python."""
 import datetime as dt
 import uuid
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from soundledger.plans.customers import buyer_facts
 from soundledger.plans.maintenance import stored_invoices
 from soundledger.sources.database import Database
 from soundledger.sources.store import SCHEMAS, current_versions
-from soundledger.sources.tables import TableFolder
 from soundledger.streaming import jobs
 from tests.fixture_store import ROWS
 
@@ -36,13 +36,13 @@ def land(spark, rows, table, folder, chunks):
 
 def publish(spark, paths, landing):
     jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(Path(landing))
+    HadoopPath = jvm.org.apache.hadoop.fs.Path
+    fs = HadoopPath(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(HadoopPath(landing))
     for p in paths:
-        for st in fs.listStatus(Path(p)):
+        for st in fs.listStatus(HadoopPath(p)):
             if st.getPath().getName().endswith(".parquet"):
-                fs.rename(st.getPath(), Path(f"{landing}/{p.rsplit('/', 1)[1]}.parquet"))
+                fs.rename(st.getPath(), HadoopPath(f"{landing}/{p.rsplit('/', 1)[1]}.parquet"))
 
 
 def run_with_restart(spark, start, paths, landing):
@@ -67,6 +67,11 @@ def bag(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def bag_of_any(df):
+    """Rows that may hold nulls, in a stable order."""
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
 def test_invoice_ingest_restart(spark, run_dir):
     paths = land(spark, invoice_rows(), "invoice", f"{run_dir}/staged", 5)
     start = lambda: jobs.start_invoice_ingest(spark, f"{run_dir}/in", f"{run_dir}/sink", f"{run_dir}/ck", 1)
@@ -90,7 +95,33 @@ def test_customer_last_order_equals_batch(spark, run_dir):
     inv = spark.createDataFrame(ROWS["invoice"], SCHEMAS["invoice"])
     store = Store.from_frames(**{t: None for t in ROWS}).replace(invoice=inv)
     want = buyer_facts(store).select("customer_id", F.col("orders").alias("invoices"), "total_spent", "last_invoice_at")
-    assert bag(TableFolder(spark, f"{run_dir}/sink").read("customers")) == bag(want)
+    assert bag(jobs.customer_last_orders(spark, f"{run_dir}/sink")) == bag(want)
+
+
+@pytest.mark.parametrize("job, result", [
+    (jobs.start_customer_last_order, jobs.customer_last_orders), (jobs.start_hourly_revenue, jobs.hourly_revenue)])
+def test_a_batch_that_runs_again_counts_nothing_twice(spark, run_dir, job, result):
+    # Made-up corrections: invoice 31 moves to another customer and an earlier day, 32 loses its total.
+    extra = [(i, c, T(day), None, None, None, "Peru", None, total, T(recorded)) for i, c, day, total, recorded in [
+        (31, 7, "2025-01-05 10:00:00", D("4.00"), "2025-01-05 10:01:00"),
+        (32, 7, "2025-01-04 10:00:00", D("5.00"), "2025-01-05 10:02:00"),
+        (31, 8, "2025-01-03 10:00:00", D("4.50"), "2025-01-06 10:00:00"),
+        (32, 7, "2025-01-04 10:00:00", None, "2025-01-06 10:01:00")]]
+    rows = invoice_rows() + extra
+    paths = land(spark, rows, "invoice", f"{run_dir}/staged", 4)
+    start = lambda: job(spark, f"{run_dir}/in", f"{run_dir}/sink", f"{run_dir}/ck", files_per_batch=1)
+    run_with_restart(spark, start, paths, f"{run_dir}/in")
+    once = bag_of_any(result(spark, f"{run_dir}/sink"))
+    commits = Path(run_dir, "ck", "commits")
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    for file in (commits / str(last), commits / f".{last}.crc"):  # as if the query had died before it noted the batch
+        file.unlink(missing_ok=True)
+    run_with_restart(spark, start, [], f"{run_dir}/in")
+    assert (commits / str(last)).exists()
+    assert bag_of_any(result(spark, f"{run_dir}/sink")) == once
+    if job is jobs.start_customer_last_order:
+        store = Store.from_frames(**{t: None for t in ROWS}).replace(invoice=spark.createDataFrame(rows, SCHEMAS["invoice"]))
+        assert once == bag_of_any(buyer_facts(store).select("customer_id", "orders", "total_spent", "last_invoice_at"))
 
 
 def replay_hourly(rows, delay_hours=2):
@@ -122,7 +153,7 @@ def test_hourly_revenue_matches_row_by_row_rule(spark, run_dir):
         paths = land(spark, rows, "invoice", f"{d}/staged", chunks)
         start = lambda: jobs.start_hourly_revenue(spark, f"{d}/in", f"{d}/sink", f"{d}/ck", 2, 1)
         run_with_restart(spark, start, paths, f"{d}/in")
-        got = sorted(tuple(r) for r in jobs.hourly_revenue_result(spark, f"{d}/sink").collect())
+        got = sorted(tuple(r) for r in jobs.hourly_revenue(spark, f"{d}/sink").collect())
         assert got == replay_hourly(rows)
 
 
@@ -150,5 +181,5 @@ def test_daily_genre_units_with_late_invoices(spark, run_dir):
             quantities.setdefault((date_of[line[1]], g, names[g]), []).append(line[4])
     want = {k: (sum(q for q in v if q is not None) if any(q is not None for q in v) else None)
             for k, v in quantities.items()}
-    got = {(r.day, r.genre_id, r.genre_name): r.units for r in TableFolder(spark, f"{run_dir}/sink").read("daily").collect()}
+    got = {(r.day, r.genre_id, r.genre_name): r.units for r in jobs.daily_genre_units(spark, f"{run_dir}/sink").collect()}
     assert got == want
