@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labels whose pairs are counted to find how frequent the best pairs are.
-PROBE = 200
+PROBE = 50
 
 
 def basket_items(df: DataFrame, basket: str, item: str, attrs: Sequence[str] = ()) -> DataFrame:

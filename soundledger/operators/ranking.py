@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundledger.sources.workspace import ensure_checkpoints
+from soundledger.sources.workspace import written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -24,13 +24,12 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add a 1-based position in the total order ``order`` (which should be unique).
 
-    The sorted rows are checkpointed once so that the per-partition counts and
+    The sorted rows are stored once so that the per-partition counts and
     the numbered rows come from the same materialised data; the counts table
     has one row per partition, so broadcasting it is bounded by the partition
     count, not by the data.
     """
-    ensure_checkpoints(df.sparkSession)
-    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    numbered = written(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "row_numbers")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

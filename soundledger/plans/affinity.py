@@ -12,7 +12,7 @@ from soundledger.operators.graph import connected_components, weighted_pagerank
 from soundledger.operators.ranking import top_k
 from soundledger.plans.common import albums, artists, genres, invoices, store_job, tracks
 from soundledger.sources.store import Store
-from soundledger.sources.workspace import ensure_checkpoints
+from soundledger.sources.workspace import ensure_checkpoints, written
 
 
 def _top_pairs(counted: DataFrame, label: str, out: tuple[str, str], k: int) -> DataFrame:
@@ -36,8 +36,7 @@ def genre_pairs(store: Store, k: int = 10) -> DataFrame:
 def _top_label_pairs(items: DataFrame, item: str, label: str, out: tuple[str, str], k: int) -> DataFrame:
     """The k label pairs in the most orders. Labels that cannot reach the k-th
     place are dropped before pairs are formed."""
-    ensure_checkpoints(items.sparkSession)
-    items = items.checkpoint()
+    items = written(items, "top_pairs")
     able = items_of_frequent_pairs(items, "invoice_id", item, label, k)
     return _top_pairs(label_pair_counts(able, "invoice_id", item, label), label, out, k)
 

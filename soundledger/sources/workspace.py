@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -40,3 +40,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoints(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable in this session."""
     work_root(spark)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` stored as a table in the working folder and read back: computed
+    once, safe from lost executors, and of known size to the planner."""
+    folder = new_run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
