@@ -72,19 +72,20 @@ def with_repetitions(docs: DataFrame, name: str, id_column: str = "doc_id", text
     last = parts.join(plan, parts["of"].eqNullSafe(plan["source"])).groupBy("of", "source_size", "target", "epochs").agg(
         F.coalesce(F.max(F.when(more, F.col("part"))), F.lit(-1)).alias("last"))
     last = small_side(stored(last, new_run_dir(docs.sparkSession, "source_mixing"), "samples"))
-    last = last.select(F.struct("*").alias("mixing plan"))
-    planned = docs.join(last, F.col(source_column).eqNullSafe(F.col("mixing plan.of")))
-    times = F.floor("mixing plan.epochs") + F.when(part <= F.col("mixing plan.last"), 1).otherwise(0)
+    last = last.select(F.struct("*").alias("source plan"))
+    planned = docs.join(last, F.col(source_column).eqNullSafe(F.col("source plan.of")))
+    times = F.floor("source plan.epochs") + F.when(part <= F.col("source plan.last"), 1).otherwise(0)
     return planned.withColumn(name, F.struct(
-        word_count(F.col(text_column)).alias("size"), F.col("mixing plan.source_size").alias("source_size"),
-        F.col("mixing plan.target").alias("target"), times.alias("times"))).drop("mixing plan")
+        word_count(F.col(text_column)).alias("size"), F.col("source plan.source_size").alias("source_size"),
+        F.col("source plan.target").alias("target"), times.alias("times"))).drop("source plan")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns
     of ``docs``."""
-    planned = with_repetitions(docs, "mixing", **options)
-    return planned.withColumn("mixing", F.explode(F.array_repeat(F.lit(0), F.col("mixing.times").cast("int")))).drop("mixing")
+    planned = with_repetitions(docs, "mixing plan", **options)
+    times = F.col("mixing plan.times").cast("int")
+    return planned.withColumn("mixing plan", F.explode(F.array_repeat(F.lit(0), times))).drop("mixing plan")
 
 
 def source_mixing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,28 +2,26 @@
 
 Rules come first: the longest rule that fits a host and the start of its path
 decides. Other addresses are searched for terms, all at once by an Aho-Corasick
-automaton. A term counts only where no letter or digit touches it. One strict
-term is enough to block; soft terms, each harmless alone, block from
-``SOFT_LIMIT`` different ones.
+automaton. A term counts only where no letter or digit touches it, and once
+however often it occurs. An address is blocked if its terms weigh ``LIMIT`` or
+more together: one strict term does, soft ones, each harmless alone, only with others.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from math import fsum
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Terms of gambling, pornographic, pharmacy-spam and link-farm addresses.
-STRICT = ("casino", "casinos", "escort", "escorts", "hentai", "porn", "porno", "pornos", "sexcam", "spam", "viagra",
-          "warez", "xxx", "xvideo")
-#: Terms that also occur on decent sites.
-SOFT = ("adult", "bet", "bets", "betting", "bonus", "cam", "cams", "cash", "cheap", "crack", "credit", "deal", "dating",
-        "farm", "free", "girls", "hot", "jackpot", "loan", "loans", "nude", "pharmacy", "pills", "poker", "seo", "sex",
-        "sexy", "slots", "torrent", "win", "x")
-SOFT_LIMIT = 2
+#: Weights of terms found in gambling, pornographic, pharmacy-spam and link-farm addresses.
+VOCABULARY = Path(__file__).with_name("url_terms.csv")
+#: The weight that blocks. A term that reaches it alone is strict, any other is soft.
+LIMIT = 1.0
 #: (verdict, host and start of the path)
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,40 +50,48 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) ->
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def vocabulary(file: str | Path = VOCABULARY) -> dict[str, float]:
+    """Lower-case terms and their weights from a CSV file with these two columns."""
+    table = pd.read_csv(file, dtype={"term": str, "weight": float}, keep_default_na=False)
+    return dict(zip(table["term"], table["weight"]))
+
+
 @lru_cache(maxsize=4)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def _automaton(terms: tuple[str, ...]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term in (*soft, *strict):
-        found.add_word(term, (term, term in strict))
+    for term in terms:
+        found.add_word(term, term)
     found.make_automaton()
     return found
 
 
-def terms_in(address: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[set[str], set[str]]:
-    """The strict and the soft terms that stand alone in a lower-case address."""
-    hits: tuple[set[str], set[str]] = (set(), set())
-    for last, (term, is_strict) in _automaton(strict, soft).iter(address):
-        if not (address[last + 1:last + 2].isalnum() or address[:last - len(term) + 1][-1:].isalnum()):
-            hits[not is_strict].add(term)
-    return hits
+def terms_in(address: str, terms: tuple[str, ...]) -> set[str]:
+    """The terms that stand alone in a lower-case address."""
+    found = _automaton(terms)
+    return {term for last, term in (found.iter(address) if terms else ())
+            if not (address[last + 1:last + 2].isalnum() or address[:last - len(term) + 1][-1:].isalnum())}
 
 
 def judged_urls(pages: DataFrame, url_column: str = "url", rules: tuple[tuple[str, str], ...] = RULES,
-                strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, soft_limit: int = SOFT_LIMIT) -> DataFrame:
+                weights: dict[str, float] | None = None, limit: float = LIMIT) -> DataFrame:
     """Add a struct ``judged`` of host, path, rule, verdict and the strict and
     soft terms found in host and path; queries and fragments hold tracking
     values and are not searched. A null address, or one without ``://``, has an
-    empty host and path and is allowed. A column ``judged`` is replaced."""
+    empty host and path and is allowed. A column ``judged`` is replaced. Without
+    ``weights``, those of ``VOCABULARY`` are taken."""
+    weights = vocabulary() if weights is None else weights
+    known = tuple(weights)
 
-    @F.pandas_udf("struct<strict:array<string>,soft:array<string>>")
+    @F.pandas_udf("struct<strict:array<string>,soft:array<string>,weight:double>")
     def terms(address: pd.Series) -> pd.DataFrame:
-        found = [terms_in(a, strict, soft) for a in address]
-        return pd.DataFrame({"strict": [sorted(a) for a, _ in found], "soft": [sorted(b) for _, b in found]})
+        found = [sorted(terms_in(a, known)) for a in address]
+        return pd.DataFrame({"strict": [[t for t in ts if weights[t] >= limit] for ts in found],
+                             "soft": [[t for t in ts if weights[t] < limit] for ts in found],
+                             "weight": [fsum(weights[t] for t in ts) for ts in found]})
 
     host, path = host_of(F.col(url_column)), path_of(F.col(url_column))
     found = F.struct(host.alias("host"), path.alias("path"), rule_for(host, path, rules).alias("rule"), terms(F.lower(F.concat(host, path))).alias("terms"))
-    blocked = (F.size("judged.terms.strict") > 0) | (F.size("judged.terms.soft") >= soft_limit)
-    verdict = F.coalesce("judged.rule.verdict", F.when(blocked, F.lit("block")).otherwise(F.lit("allow")))
+    verdict = F.coalesce("judged.rule.verdict", F.when(F.col("judged.terms.weight") >= limit, F.lit("block")).otherwise(F.lit("allow")))
     return pages.withColumn("judged", found).withColumn("judged", F.struct(
         "judged.host", "judged.path", "judged.rule.rule", verdict.alias("verdict"), "judged.terms.strict", "judged.terms.soft"))
 

@@ -56,5 +56,14 @@ def test_mix_repeats_whole_documents_and_keeps_columns(spark):
     assert plan.agg(F.sum(F.col("m.size") * F.col("m.times"))).first()[0] == pytest.approx(300, rel=0.05)
 
 
+def test_clashing_names_and_long_texts(spark):
+    docs = spark.createDataFrame([(1, "a " * 300_000, "x", 7), (2, "a", "y", 8), (2, "a", "y", 8)],
+                                 "doc_id long, text string, source string, mixing long")
+    out = mixed(docs)
+    assert out.columns == docs.columns
+    assert {(r.doc_id, r.mixing) for r in out.collect()} <= {(1, 7), (2, 8)}
+    assert {r.doc_id: r.mixed["size"] for r in with_repetitions(docs, "mixed").collect()} == {1: 300_000, 2: 1}
+
+
 def test_empty_table(spark):
     assert mixed(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
