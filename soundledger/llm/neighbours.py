@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundledger.llm.storage import small_side, stored
+from soundledger.operators.ranking import global_row_number
 from soundledger.sources.workspace import new_run_dir
 
 DIMENSIONS, BITS, CURVES = 8, 7, 4
@@ -171,13 +172,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     blocks = first.repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("id", "query", "vector", F.spark_partition_id().alias("part"))
     blocks = stored(blocks.mapInArrow(_balls, "id long, query boolean, vector array<double>, part int, nth long, centre array<double>, radius double"), folder, "blocks")
     blocks = blocks.withColumn("block", F.struct("part", "nth"))
-    queries = blocks.where("query").join(reached, F.col("id") == F.col("query_id"), "left").select("id", "vector", "reached")
-    queries = stored(queries, folder, "queries")
-    groups = -(-queries.count() // QUERIES) or 1
+    queries = blocks.where("query").join(reached, F.col("id") == F.col("query_id"), "left").select("block", "id", "vector", "reached")
+    # Neighbours on the curve look for much the same blocks, so they form a group.
+    queries = global_row_number(queries, [F.col("block"), F.col("id")], "place")
+    queries = queries.select(F.expr(f"(place - 1) div {QUERIES}").alias("group"), "id", "vector", "reached")
     balls = small_side(blocks.where("radius is not null").select("block", "centre", "radius"))
     may_hold = _dot("vector", "centre") + F.sqrt(_dot("vector", "vector")) * F.col("radius") + SLACK >= F.coalesce("reached", F.lit(float("-inf")))
-    wanted = queries.join(balls, may_hold).select("block", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"), "id", "vector", "reached")
-    held = blocks.select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"), "id", "vector").toDF("of_block", "of_group", "id", "vector")
+    # A block goes to the groups that look for it, and to no other.
+    pairs = small_side(stored(queries.join(balls, may_hold).select("block", "group").distinct(), folder, "pairs"))
+    wanted = queries.join(pairs, "group").select("block", "group", "id", "vector", "reached")
+    held = blocks.join(pairs, "block").select("block", "group", "id", "vector").toDF("of_block", "of_group", "id", "vector")
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
