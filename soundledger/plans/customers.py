@@ -68,17 +68,19 @@ def top_track_per_customer(store: Store) -> DataFrame:
     and lines without a known track form a null-track group. Ties go to the
     smaller track id, null last; non-buyers get nulls.
 
-    Sums are taken per (customer, track) first and cut to one row per
-    customer before patrons are attached, so no join sees a hot customer's
-    raw lines.
+    Sums are taken per (customer, track id) first, so that a best-seller's lines
+    are combined before they meet the catalogue, and cut to one row per customer
+    before patrons are attached.
     """
     inv = store.current_invoices().select("invoice_id", "customer_id", "total")
     known = tracks(store).select(F.col("track_id").alias("known_track_id"), "track_name")
     per_track = (
         inv.join(lines(store).select("invoice_id", "track_id", "quantity"), "invoice_id", "left")
+        .groupBy("customer_id", "track_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("total").alias("sales"))
         .join(known, F.col("track_id") == F.col("known_track_id"), "left")
         .groupBy("customer_id", F.col("known_track_id").alias("track_id"), "track_name")
-        .agg(F.sum("quantity").cast("bigint").alias("total_quantity"), F.sum("total").cast(MONEY).alias("total_sales"))
+        .agg(F.sum("quantity").cast("bigint").alias("total_quantity"), F.sum("sales").cast(MONEY).alias("total_sales"))
     )
     best = top_n_per_group(per_track, ["customer_id"],
                            [F.col("total_sales").desc_nulls_last(), F.col("track_id").asc_nulls_last()], 1)

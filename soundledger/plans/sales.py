@@ -104,12 +104,12 @@ def top_albums(store: Store, country: str = "USA", k: int = 3) -> DataFrame:
     """The k (album, genre) groups with the most line revenue billed in one
     country; ties go to the smaller album id, then genre name."""
     grouped = (
-        invoice_lines(store, country)
+        _per_track(invoice_lines(store, country), F.sum(line_amount()).alias("sales"))
         .join(tracks(store).select("track_id", "album_id", "genre_id"), "track_id")
         .join(albums(store).select("album_id", "album_title"), "album_id")
         .join(genres(store), "genre_id")
         .groupBy("album_id", "album_title", "genre_name")
-        .agg(F.sum(line_amount()).cast(MONEY).alias("total_sales_usa"))
+        .agg(F.sum("sales").cast(MONEY).alias("total_sales_usa"))
     )
     best = top_k(grouped, [F.col("total_sales_usa").desc_nulls_last(), F.col("album_id"),
                            F.col("genre_name")], k)
