@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Rows of a few numbers each that a join side may have to be broadcast.
+#: Rows of a few numbers or digests each that a join side may have to be
+#: broadcast. Every entry of an array counts as a row.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -17,6 +19,11 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def small_side(df: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it is small enough;
-    a larger one is left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """Mark a stored table for broadcast if it is small enough, its arrays
+    included; a larger one is left to a shuffled join."""
+    entries = [F.greatest(F.size(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.ArrayType)]
+    if entries:
+        size = df.agg(F.coalesce(F.sum(sum(entries, F.lit(1))), F.lit(0))).first()[0]
+    else:
+        size = df.count()
+    return F.broadcast(df) if size <= BROADCAST_ROWS else df
