@@ -57,3 +57,8 @@ def test_order_lines_are_shuffled_once(spark, store):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2 and all("hashpartitioning(invoice_id" in line for line in exchanges)
+
+
+def test_order_lines_need_no_hash_table_of_all_lines(store):
+    text = plan(invoice_lines(store, None, ["customer_id"]))
+    assert "HashAggregate" not in text and text.count("Exchange hashpartitioning(invoice_id") >= 1
