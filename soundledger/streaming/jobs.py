@@ -171,57 +171,33 @@ def hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
 
 # per-customer running totals -----------------------------------------------------------------
 
-_VERSION = ("recorded_at", "customer_id", "invoice_date", "total")
-
-
-def _version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a batch changes about one invoice: its new latest version counts
-    (+1) and the one that it replaces no longer does (-1)."""
-    held = newest = state.getOption
-    for rows in batches:
-        for row in rows[list(_VERSION)].itertuples(index=False, name=None):
-            if newest is None or row[0] > newest[0]:
-                newest = row
-    if newest is not held:
-        state.update(newest)
-        changes = [(*newest[1:], 1)] + ([(*held[1:], -1)] if held else [])
-        yield pd.DataFrame(changes, columns=[*_VERSION[1:], "sign"])
-
-
 def start_customer_last_order(spark: SparkSession, source: str, sink: str, checkpoint: str,
                               files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep what ``customer_last_orders`` sums up: per batch, customer and
-    invoice time, how many invoices and how much money came or went.
+    """Keep what ``customer_last_orders`` sums up: per batch, the latest version
+    of every invoice that the batch brought rows of.
 
-    The latest version of every invoice is kept in streaming state, so a batch
-    costs what it brings, re-deliveries change nothing, and a correction takes
-    back what the older version had added, also from another customer.
+    The latest versions are kept in streaming state, so a batch costs what it
+    brings, re-deliveries change nothing, and a correction replaces the older
+    version, also if that belonged to another customer.
     """
     tables = Database(spark, sink)
-    changes = _as_text(read_stream(spark, source, "invoice", files_per_batch), _VERSION).groupBy(
-        "invoice_id").applyInPandasWithState(
-        _version_changes, "customer_id string, invoice_date string, total string, sign int",
-        ", ".join(f"{c} string" for c in _VERSION), "append", GroupStateTimeout.NoTimeout)
+    latest = read_stream(spark, source, "invoice", files_per_batch).groupBy("invoice_id").agg(
+        F.max(F.struct("recorded_at", "customer_id", "invoice_date", "total")).alias("version"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        total = F.col("total").cast("decimal(10,2)")
-        net = batch.groupBy(F.col("customer_id").cast("bigint"), F.col("invoice_date").cast("timestamp_ntz")).agg(
-            F.sum("sign").alias("invoices"), F.sum(F.when(total.isNotNull(), F.col("sign"))).alias("priced"),
-            F.sum(total * F.col("sign")).cast(MONEY).alias("spent"))
-        tables.put_batch("customer_changes", net, batch_id)
+        tables.put_batch("invoice_versions", batch, batch_id)
 
-    return changes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+    return (latest.writeStream.outputMode("update").foreachBatch(step)
+            .option("checkpointLocation", checkpoint).start())
 
 
 def customer_last_orders(spark: SparkSession, sink: str) -> DataFrame:
     """Per customer: distinct invoices, total of their latest versions and the
     latest invoice time, as of the last batch."""
-    sums = [F.sum(c).alias(c) for c in ("invoices", "priced", "spent")]
-    by_time = Database(spark, sink).read("customer_changes").groupBy("customer_id", "invoice_date").agg(*sums)
-    latest = F.max(F.when(F.col("invoices") > 0, F.col("invoice_date"))).alias("last_invoice_at")
-    return by_time.groupBy("customer_id").agg(*sums, latest).where(F.col("invoices") > 0).select(
-        "customer_id", "invoices", F.when(F.col("priced") > 0, F.col("spent")).cast(MONEY).alias("total_spent"),
-        "last_invoice_at")
+    current = Database(spark, sink).read("invoice_versions").groupBy("invoice_id").agg(F.max("version").alias("version"))
+    return current.groupBy("version.customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("version.total").cast(MONEY).alias("total_spent"),
+        F.max("version.invoice_date").alias("last_invoice_at"))
 
 
 # daily genre units from the line stream joined to the invoice stream -------------------------
