@@ -5,7 +5,7 @@ import pytest
 
 from soundledger import Store
 from soundledger.plans import affinity, customers, geography, quality, retention, sales, trends
-from soundledger.plans.common import invoice_lines
+from soundledger.plans.common import distinct_within, invoice_lines
 
 REPORTS = [
     sales.genre_sales_rank, sales.top_selling_tracks, sales.genre_artist_sales_share, sales.top_albums,
@@ -62,3 +62,8 @@ def test_order_lines_are_shuffled_once(spark, store):
 def test_order_lines_need_no_hash_table_of_all_lines(store):
     text = plan(invoice_lines(store, None, ["customer_id"]))
     assert "HashAggregate" not in text and text.count("Exchange hashpartitioning(invoice_id") >= 1
+
+
+def test_distinct_rows_are_sorted_in_all_shuffle_partitions(spark):
+    rows = spark.range(1000).selectExpr("id % 500 as k", "id % 2 as v")
+    assert distinct_within(rows, "k").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
