@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from soundledger.functions import MONEY, hour_start
 from soundledger.plans.maintenance import upsert_invoices
@@ -58,31 +55,6 @@ def start_line_ingest(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 # hourly revenue with a late-row cut ----------------------------------------------------------
 
-_ARRIVAL = ("recorded_at", "invoice_date", "billing_country", "total")
-
-
-def _as_text(stream: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Columns as text, in which nulls, decimals and microseconds survive pandas.
-    Times of one column sort as text just as they do as times."""
-    return stream.select("invoice_id", *[F.col(c).cast("string").alias(c) for c in columns])
-
-
-def _first_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All rows of an invoice id, with a mark on the one that arrived first."""
-    first = None
-    for rows in batches:
-        out = []
-        for row in rows[list(_ARRIVAL)].itertuples(index=False, name=None):
-            if not state.exists and (first is None or row[0] < first[0]):
-                first, row = row, first
-            if row:
-                out.append((*row, False))
-        yield pd.DataFrame(out, columns=[*_ARRIVAL, "first"])
-    if first:
-        state.update((True,))
-        yield pd.DataFrame([(*first, True)], columns=[*_ARRIVAL, "first"])
-
-
 def _latest(*times: dt.datetime | None) -> dt.datetime | None:
     return max((t for t in times if t), default=None)
 
@@ -113,7 +85,8 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
     A row's watermark is the latest invoice_date of all rows recorded
     strictly before it, minus ``delay_hours``; rows before their watermark are
     dropped, as are rows of an invoice id that arrived before (first arrival
-    wins; the ids are kept in streaming state). Each batch stores the hours that
+    wins; each id's first arrival is kept in streaming state, with the times of its
+    versions). Each batch stores the hours that
     its watermark ends, once, in ``hourly_final``, those still open in
     ``hourly_open`` and the latest dates so far in ``hourly_progress``. It starts
     from what the batch before it stored, so for a stream in recorded_at order the
@@ -121,21 +94,28 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
     """
     tables = Database(spark, sink)
     delay = F.make_dt_interval(F.lit(0), F.lit(delay_hours))
-    arrivals = _as_text(read_stream(spark, source, "invoice", files_per_batch), _ARRIVAL).groupBy(
-        "invoice_id").applyInPandasWithState(_first_arrivals, ", ".join(f"{c} string" for c in _ARRIVAL) + ", first boolean",
-                                             "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    # All rows of a batch share its time, also when it runs again.
+    stream = read_stream(spark, source, "invoice", files_per_batch).withColumn("batch_time", F.current_timestamp())
+    arrivals = stream.groupBy("invoice_id").agg(
+        F.min(F.struct("batch_time", "recorded_at", "invoice_date", "billing_country", "total")).alias("first"),
+        F.collect_set(F.struct("recorded_at", "invoice_date")).alias("versions"), F.max("batch_time").alias("batch_time"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("recorded_at").cast("timestamp_ntz"), F.col("invoice_date").cast("timestamp_ntz"),
-                            "billing_country", F.col("total").cast(MONEY), "first").persist()
+        # Read back from the table, a batch is sorted and joined in tasks that fit its size;
+        # a streaming query's own plans always use all shuffle partitions.
+        tables.put_batch("hourly_arrivals", batch, batch_id)
+        batch = tables.batch("hourly_arrivals", batch_id)
+        # Older versions come again with an invoice's new one. They were recorded earlier, so no mark changes.
+        rows = batch.select(F.inline("versions"))
+        first = batch.where(F.col("first.batch_time") == F.col("batch_time")).select("first.*")
         known = tables.batch("hourly_progress", batch_id - 1).first() if batch_id else None
         last, at_last, before_last = known or (None, None, None)
         # Rows of earlier batches that were recorded strictly before this row.
         carried = F.when(F.col("recorded_at") > F.lit(last), F.lit(_latest(at_last, before_last))).otherwise(F.lit(before_last))
         mark = F.greatest("_before", carried.cast("timestamp_ntz")) - delay
         in_time = mark.isNull() | (F.col("invoice_date") >= mark)
-        added = rows.where("first").join(_before(rows), "recorded_at").where(in_time).select(
-            "billing_country", hour_start(F.col("invoice_date")).alias("hour"), F.col("total").alias("revenue"),
+        added = first.join(_before(rows), "recorded_at").where(in_time).select(
+            "billing_country", hour_start(F.col("invoice_date")).alias("hour"), F.col("total").cast(MONEY).alias("revenue"),
             F.lit(1).cast("bigint").alias("invoices"))
         hours = _hour_totals(tables.batch("hourly_open", batch_id - 1).unionByName(added) if batch_id else added)
 
@@ -156,9 +136,8 @@ def start_hourly_revenue(spark: SparkSession, source: str, sink: str, checkpoint
         progress = spark.createDataFrame([(last, at_last, before_last)],
                                          "last timestamp_ntz, at_last timestamp_ntz, before_last timestamp_ntz")
         tables.put_batch("hourly_progress", progress, batch_id)  # stored last: the batch is complete
-        rows.unpersist()
 
-    return arrivals.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+    return arrivals.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint).start()
 
 
 def hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:

@@ -107,6 +107,15 @@ def test_customer_versions_are_kept_without_python(spark, run_dir):
     assert kept == {"stateStoreSave"}
 
 
+def test_first_arrivals_are_kept_without_python(spark, run_dir):
+    publish(spark, land(spark, invoice_rows(), "invoice", f"{run_dir}/staged", 1), f"{run_dir}/in")
+    q = jobs.start_hourly_revenue(spark, f"{run_dir}/in", f"{run_dir}/sink", f"{run_dir}/ck")
+    q.processAllAvailable()
+    kept = {op["operatorName"] for p in q.recentProgress for op in p["stateOperators"]}
+    q.stop()
+    assert kept == {"stateStoreSave"}
+
+
 @pytest.mark.parametrize("job, result", [
     (jobs.start_customer_last_order, jobs.customer_last_orders), (jobs.start_hourly_revenue, jobs.hourly_revenue)])
 def test_a_batch_that_runs_again_counts_nothing_twice(spark, run_dir, job, result):
