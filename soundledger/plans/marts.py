@@ -3,11 +3,13 @@ the shared working folder and returns it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundledger.functions import MONEY
-from soundledger.plans.common import albums, artists, genres, invoice_lines, line_amount, tracks
+from soundledger.plans.common import albums, artists, genres, in_all_partitions, invoice_lines, line_amount, tracks
 from soundledger.sources.database import Database
 from soundledger.sources.store import Store
 from soundledger.sources.workspace import work_root
@@ -46,20 +48,38 @@ DIMENSIONS = ("year", "billing_country", "genre_id")
 
 def sales_by_dimensions(store: Store) -> DataFrame:
     """Revenue, units, orders and buyers for every subset of year, billing
-    country and genre. Lines are summed per order and genre first, so the eight
-    groupings work on fewer rows."""
+    country and genre.
+
+    An order has one year, country and buyer, so each is counted once by a mark on
+    its first genre. A buyer is marked once for each value of every subset. The marks
+    are summed per combination of all three dimensions, and only these few sums
+    are grouped eight times."""
     sold = invoice_lines(store, invoice_cols=["customer_id", "invoice_date", "billing_country"])
     per_order = sold.join(tracks(store).select("track_id", "genre_id"), "track_id", "left").groupBy(
-        F.year("invoice_date").alias("year"), "billing_country", "genre_id", "invoice_id", "customer_id"
+        "invoice_id", "customer_id", F.year("invoice_date").alias("year"), "billing_country", "genre_id"
     ).agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
+    first_genre = F.row_number().over(Window.partitionBy("invoice_id").orderBy("genre_id")) == 1
+    per_buyer = per_order.withColumn("first", first_genre.cast("int")).groupBy("customer_id", *DIMENSIONS).agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
+        F.count(F.lit(1)).alias("genre_orders"), F.sum("first").alias("orders"))
+
+    subsets = [c for n in range(len(DIMENSIONS) + 1) for c in combinations(DIMENSIONS, n)]
+    marks = {",".join(c): F.row_number().over(Window.partitionBy("customer_id", *c).orderBy(
+        *[d for d in DIMENSIONS if d not in c] or ["customer_id"])) == 1 for c in subsets}
+    known = F.col("customer_id").isNotNull()
+    marked = in_all_partitions(per_buyer, "customer_id").select("*", *[(known & mark).cast("int").alias(f"buyers of {c}") for c, mark in marks.items()])
+    sums = ["revenue", "units", "genre_orders", "orders", *[f"buyers of {c}" for c in marks]]
+    cells = marked.groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in sums])
+
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])
-    cube = per_order.cube(*DIMENSIONS).agg(
-        grouped_by.alias("grouped_by"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.count_distinct("invoice_id").alias("orders"), F.count_distinct("customer_id").alias("buyers"))
+    cube = cells.cube(*DIMENSIONS).agg(grouped_by.alias("grouped_by"), *[F.sum(c).alias(c) for c in sums])
+    orders = F.when(F.col("grouped_by").contains("genre_id"), F.col("genre_orders")).otherwise(F.col("orders"))
+    buyers = F.coalesce(*[F.when(F.col("grouped_by") == c, F.col(f"buyers of {c}")) for c in marks])
     # Without lines there is no grand total either.
-    return cube.where("orders > 0").join(genres(store), "genre_id", "left").select(
-        "grouped_by", *DIMENSIONS, "genre_name", "revenue", "units", "orders", "buyers")
+    return cube.where("orders is not null").join(genres(store), "genre_id", "left").select(
+        "grouped_by", *DIMENSIONS, "genre_name", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"), orders.cast("bigint").alias("orders"),
+        buyers.cast("bigint").alias("buyers"))
 
 
 def write_sales_cube(spark: SparkSession, store: Store, target: str) -> DataFrame:

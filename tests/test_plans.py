@@ -4,7 +4,7 @@ top-n limits before shuffles, and column pruning into the scans."""
 import pytest
 
 from soundledger import Store
-from soundledger.plans import affinity, customers, geography, quality, retention, sales, trends
+from soundledger.plans import affinity, customers, geography, marts, quality, retention, sales, trends
 from soundledger.plans.common import distinct_within, invoice_lines
 
 REPORTS = [
@@ -67,3 +67,8 @@ def test_order_lines_need_no_hash_table_of_all_lines(store):
 def test_distinct_rows_are_sorted_in_all_shuffle_partitions(spark):
     rows = spark.range(1000).selectExpr("id % 500 as k", "id % 2 as v")
     assert distinct_within(rows, "k").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_cube_groups_sums_and_not_orders(store):
+    text = plan(marts.sales_by_dimensions(store))
+    assert text.count("Expand") == 1 and "distinct" not in text
