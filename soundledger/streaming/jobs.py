@@ -44,13 +44,18 @@ def start_line_ingest(spark: SparkSession, source: str, sink: str, checkpoint: s
                       files_per_batch: int | None = None) -> StreamingQuery:
     """Append each distinct order line to a Parquet sink exactly once.
 
-    The line id is kept in streaming state, so a re-delivery in any later
-    batch is dropped; the file sink's own log makes each batch's files
-    visible exactly once across restarts.
+    A batch adds the lines whose ids the sink does not hold yet, so re-deliveries are
+    dropped, and a batch that runs again adds only what an earlier attempt left out.
+    No state but the sink itself is kept: a batch reads its ids, not its other columns.
     """
-    lines = read_stream(spark, source, "invoice_line", files_per_batch).dropDuplicates(["invoice_line_id"])
-    return (lines.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", sink).start())
+    spark.createDataFrame([], schema_of("invoice_line")).write.mode("ignore").parquet(sink)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held = spark.read.schema(schema_of("invoice_line")).parquet(sink).select("invoice_line_id")
+        batch.dropDuplicates(["invoice_line_id"]).join(held, "invoice_line_id", "left_anti").write.mode("append").parquet(sink)
+
+    return (read_stream(spark, source, "invoice_line", files_per_batch).writeStream
+            .foreachBatch(step).option("checkpointLocation", checkpoint).start())
 
 
 # hourly revenue with a late-row cut ----------------------------------------------------------

@@ -88,6 +88,19 @@ def test_line_ingest_appends_once(spark, run_dir):
     assert bag(spark.read.parquet(f"{run_dir}/sink")) == sorted(set(ROWS["invoice_line"]))
 
 
+def test_a_line_batch_that_runs_again_appends_only_what_is_missing(spark, run_dir):
+    publish(spark, land(spark, ROWS["invoice_line"], "invoice_line", f"{run_dir}/staged", 1), f"{run_dir}/in")
+    # Half of the rows are there, as if the first attempt had died while it wrote them.
+    half = spark.createDataFrame(sorted(set(ROWS["invoice_line"]))[::2], SCHEMAS["invoice_line"])
+    half.write.parquet(f"{run_dir}/sink")
+    q = jobs.start_line_ingest(spark, f"{run_dir}/in", f"{run_dir}/sink", f"{run_dir}/ck")
+    q.processAllAvailable()
+    kept = [op for p in q.recentProgress for op in p["stateOperators"]]
+    q.stop()
+    assert not kept  # ids are looked up in the sink, not held in memory
+    assert bag(spark.read.parquet(f"{run_dir}/sink")) == sorted(set(ROWS["invoice_line"]))
+
+
 def test_customer_last_order_equals_batch(spark, run_dir):
     paths = land(spark, invoice_rows(), "invoice", f"{run_dir}/staged", 4)
     start = lambda: jobs.start_customer_last_order(spark, f"{run_dir}/in", f"{run_dir}/sink", f"{run_dir}/ck", 1)
