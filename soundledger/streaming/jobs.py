@@ -190,26 +190,41 @@ def start_daily_genre_units(spark: SparkSession, line_source: str, invoice_sourc
                             genre: DataFrame, sink: str, checkpoint: str,
                             files_per_batch: int | None = None) -> StreamingQuery:
     """Keep what ``daily_genre_units`` sums up: the units that each batch adds
-    per invoice day and genre. Distinct lines are joined in a stream-stream join
-    to the invoice stream (one row per invoice id, since all versions share the
-    invoice date), so a line waits in state until its invoice arrives, however
-    late; matched lines are enriched with the catalogue."""
+    per invoice day and genre.
+
+    Each batch stores the lines and invoices that no earlier one brought (one row per
+    invoice id, since all versions share the invoice date). New lines are joined to all
+    invoices so far, and new invoices to the lines that came before them, so a line
+    counts once, however late its invoice arrives. Lines and dates wait in tables, not
+    in memory; a batch may run again.
+    """
     tables = Database(spark, sink)
-    lines = read_stream(spark, line_source, "invoice_line", files_per_batch).dropDuplicates(["invoice_line_id"])
-    inv = (read_stream(spark, invoice_source, "invoice", files_per_batch)
-           .select("invoice_id", "invoice_date").dropDuplicates(["invoice_id"])
-           .withColumnRenamed("invoice_id", "_iid"))
-    matched = lines.join(inv, F.col("invoice_id") == F.col("_iid"))
+    lines = read_stream(spark, line_source, "invoice_line", files_per_batch).select(
+        "invoice_line_id", "invoice_id", "track_id", "quantity")
+    dates = read_stream(spark, invoice_source, "invoice", files_per_batch).select("invoice_id", "invoice_date")
     catalogue = track.select("track_id", "genre_id").join(
         genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
 
+    def add(name: str, rows: DataFrame, key: str, batch_id: int) -> None:
+        if batch_id:
+            rows = rows.join(tables.read(name).where(F.col("batch") < batch_id).select(key), key, "left_anti")
+        tables.put_batch(name, rows.dropDuplicates([key]), batch_id)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        added = (batch.join(catalogue, "track_id")
-                 .groupBy(F.to_date("invoice_date").alias("day"), "genre_id", "genre_name")
-                 .agg(F.sum("quantity").cast("bigint").alias("units")))
+        add("daily_lines", batch.where(F.col("invoice_line_id").isNotNull()).drop("invoice_date"), "invoice_line_id", batch_id)
+        add("daily_dates", batch.where(F.col("invoice_line_id").isNull()).select("invoice_id", "invoice_date"), "invoice_id", batch_id)
+        known, dated = tables.read("daily_lines"), tables.read("daily_dates")
+        new_lines = known.where(F.col("batch") == batch_id).join(dated.where(F.col("batch") <= batch_id), "invoice_id")
+        new_dates = known.where(F.col("batch") < batch_id).join(dated.where(F.col("batch") == batch_id), "invoice_id")
+        matched = new_lines.select("track_id", "quantity", "invoice_date").unionByName(
+            new_dates.select("track_id", "quantity", "invoice_date"))
+        # A day's lines of a track are summed up before they meet the catalogue.
+        sold = matched.groupBy("track_id", F.to_date("invoice_date").alias("day")).agg(F.sum("quantity").alias("units"))
+        added = sold.join(catalogue, "track_id").groupBy("day", "genre_id", "genre_name").agg(F.sum("units").cast("bigint").alias("units"))
         tables.put_batch("daily_units", added, batch_id)
 
-    return matched.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
+    return (lines.unionByName(dates, allowMissingColumns=True).writeStream.foreachBatch(step)
+            .option("checkpointLocation", checkpoint).start())
 
 
 def daily_genre_units(spark: SparkSession, sink: str) -> DataFrame:

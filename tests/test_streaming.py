@@ -188,6 +188,18 @@ def test_hourly_revenue_matches_row_by_row_rule(spark, run_dir):
         assert got == replay_hourly(rows)
 
 
+def test_lines_wait_in_tables_not_in_memory(spark, run_dir):
+    lines = land(spark, ROWS["invoice_line"], "invoice_line", f"{run_dir}/staged_lines", 1)
+    publish(spark, lines, f"{run_dir}/lines")
+    publish(spark, land(spark, invoice_rows(), "invoice", f"{run_dir}/staged_inv", 1), f"{run_dir}/inv")
+    track, genre = (spark.createDataFrame(ROWS[t], SCHEMAS[t]) for t in ("track", "genre"))
+    q = jobs.start_daily_genre_units(spark, f"{run_dir}/lines", f"{run_dir}/inv", track, genre, f"{run_dir}/sink", f"{run_dir}/ck")
+    q.processAllAvailable()
+    kept = [op for p in q.recentProgress for op in p["stateOperators"]]
+    q.stop()
+    assert q.recentProgress and not kept
+
+
 def test_daily_genre_units_with_late_invoices(spark, run_dir):
     lines = land(spark, ROWS["invoice_line"], "invoice_line", f"{run_dir}/staged_lines", 3)
     invoices = land(spark, invoice_rows(), "invoice", f"{run_dir}/staged_inv", 4)
