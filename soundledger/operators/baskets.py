@@ -1,9 +1,9 @@
 """Co-purchase baskets: distinct items per order and the pairs inside them.
 
 Pairs are formed with a self-join on the basket id over distinct
-(basket, item) rows, so each basket's pairs are emitted once and a very large
-basket can be split across tasks by adaptive skew-join handling. When a
-minimum support is given, items below it are removed first: a pair can never
+(basket, item) rows, so each basket's pairs are emitted once. Baskets are spread
+over all shuffle partitions: narrow rows shuffle small but take much memory once
+sorted and paired. When a minimum support is given, items below it are removed first: a pair can never
 be more frequent than either of its items, so the result is unchanged.
 """
 
@@ -11,16 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundledger.operators.partitions import in_all_partitions
+
 #: Labels whose pairs are counted to find how frequent the best pairs are.
 PROBE = 50
 
 
 def basket_items(df: DataFrame, basket: str, item: str, attrs: Sequence[str] = ()) -> DataFrame:
-    """Distinct (basket, item, attrs...) rows with a non-null item."""
-    return df.where(F.col(item).isNotNull()).select(basket, item, *attrs).dropDuplicates([basket, item])
+    """Distinct (basket, item, attrs...) rows with a non-null item, shuffled and sorted
+    by basket, so that pairing or collecting them needs neither again."""
+    rows = in_all_partitions(df.where(F.col(item).isNotNull()).select(basket, item, *attrs), basket)
+    same = Window.partitionBy(basket, item).orderBy(basket)
+    return rows.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= 1).drop("_copy")
 
 
 def frequent_items(items: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:

@@ -145,3 +145,8 @@ def test_dense_rank_within_matches_window(spark):
     assert sorted((r.id, r.rk) for r in ranked.collect()) == [(i, place[g][v]) for i, g, v in rows]
     # No window holds a whole group.
     assert "dense_rank" not in ranked._jdf.queryExecution().toString()
+
+
+def test_baskets_fill_all_shuffle_partitions(spark):
+    df = spark.range(100).selectExpr("id % 20 as b", "id as item")
+    assert basket_items(df, "b", "item").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
