@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundledger.sources.workspace import ensure_checkpoints
+from soundledger.sources.database import Database
+from soundledger.sources.workspace import ensure_checkpoints, new_run_dir, written
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = "weight") -> DataFrame:
@@ -35,13 +36,17 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     """
     spark = edges.sparkSession
     ensure_checkpoints(spark)
-    both = undirected(edges)
+    both = undirected(written(edges, "edges"))  # counting them costs more than all rounds
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"), F.count(F.lit(1)).alias("degree"))
     links = (
         both.join(out_weight, "src")
         .select("src", "dst", (F.col("weight").cast("double") / F.col("_w")).alias("p"))
-        .checkpoint()
     )
+    # Stored in buckets of sources, so that a round moves scores and sums but no links.
+    tables, parts = Database(spark, new_run_dir(spark, "links")), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (links.repartition(parts, "src").write.bucketBy(parts, "src").sortBy("src").option("path", tables.path("links"))
+     .saveAsTable(tables.table("links")))
+    links = tables.read("links")
     nodes = out_weight.select(F.col("src").alias("node"), "degree").checkpoint()
     n = nodes.count()
     if n == 0:
