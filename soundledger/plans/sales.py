@@ -3,16 +3,21 @@ genre and media type."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundledger.functions import MONEY, percent, ratio
 from soundledger.operators.ranking import dense_rank_within, global_rank, small_rank, top_k, top_n_per_group
 from soundledger.plans.common import (
+    LINE_COLS,
     albums,
     artists,
+    distinct_within,
     genres,
     invoice_lines,
+    invoices,
     line_amount,
     lines,
     store_job,
@@ -21,10 +26,11 @@ from soundledger.plans.common import (
 from soundledger.sources.store import Store
 
 
-def _per_track(facts: DataFrame, *sums: F.Column) -> DataFrame:
-    """Sums per track. Reports join these few rows to the catalogue instead of
-    all order lines, so a best-seller's lines are combined before any shuffle."""
-    return facts.groupBy("track_id").agg(*sums)
+def _per_track(facts: DataFrame, *sums: F.Column, by: Sequence[str | F.Column] = ()) -> DataFrame:
+    """Sums per track, and per ``by`` if given. Reports join these few rows to the
+    catalogue instead of all order lines, so a best-seller's lines are combined before
+    any shuffle."""
+    return facts.groupBy("track_id", *by).agg(*sums)
 
 
 def genre_sales_rank(store: Store, country: str = "USA") -> DataFrame:
@@ -117,10 +123,12 @@ def top_albums(store: Store, country: str = "USA", k: int = 3) -> DataFrame:
 
 
 def _genre_units_by_home(store: Store) -> DataFrame:
-    patrons = store.patron.select("customer_id", "country")
+    """Units per track and home country, with the track's genre. Customers meet
+    their invoices, which are fewer than the lines."""
+    homes = invoices(store, None, ["customer_id"]).join(store.patron.select("customer_id", "country"), "customer_id")
+    sold = distinct_within(store.invoice_line.select(*LINE_COLS), "invoice_id").join(homes, "invoice_id")
     return (
-        invoice_lines(store, None, ["customer_id"])
-        .join(patrons, "customer_id")
+        _per_track(sold, F.sum("quantity").alias("quantity"), by=["country"])
         .join(tracks(store).select("track_id", "genre_id"), "track_id")
         .join(genres(store), "genre_id")
     )
