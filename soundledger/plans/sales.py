@@ -207,11 +207,12 @@ def media_type_sales(store: Store) -> DataFrame:
     """Units and line revenue per media type and invoice year."""
     media = store.media_type.select("media_type_id", "name")
     return (
-        invoice_lines(store, None, ["invoice_date"])
+        _per_track(invoice_lines(store, None, ["invoice_date"]), F.sum("quantity").alias("sold"), F.sum(line_amount()).alias("sales"),
+                   by=[F.year("invoice_date").alias("year")])
         .join(tracks(store).select("track_id", "media_type_id"), "track_id")
         .join(media, "media_type_id")
-        .groupBy("media_type_id", F.year("invoice_date").alias("year"), "name")
-        .agg(F.sum("quantity").cast("bigint").alias("units"), F.sum(line_amount()).cast(MONEY).alias("revenue"))
+        .groupBy("media_type_id", "year", "name")
+        .agg(F.sum("sold").cast("bigint").alias("units"), F.sum("sales").cast(MONEY).alias("revenue"))
         .select("media_type_id", "year", "name", "units", "revenue")
     )
 
