@@ -220,12 +220,12 @@ def media_type_sales(store: Store) -> DataFrame:
 def top_artists_per_country(store: Store, n: int = 3) -> DataFrame:
     """The n artists with the most line revenue in each billing country."""
     per_artist = (
-        invoice_lines(store, None, ["billing_country"])
+        _per_track(invoice_lines(store, None, ["billing_country"]), F.sum(line_amount()).alias("sales"), by=["billing_country"])
         .join(tracks(store).select("track_id", "album_id"), "track_id")
         .join(albums(store).select("album_id", "artist_id"), "album_id")
         .join(artists(store), "artist_id")
         .groupBy("billing_country", "artist_id", "artist_name")
-        .agg(F.sum(line_amount()).cast(MONEY).alias("revenue"))
+        .agg(F.sum("sales").cast(MONEY).alias("revenue"))
     )
     best = top_n_per_group(per_artist, ["billing_country"],
                            [F.col("revenue").desc_nulls_last(), F.col("artist_id")], n, "position")
