@@ -95,10 +95,12 @@ def genre_revenue_by_year(store: Store) -> DataFrame:
     aggregated rows, at most one per genre in each year."""
     per_year = (
         invoice_lines(store, None, ["invoice_date"])
+        .groupBy("track_id", F.year("invoice_date").alias("year"))
+        .agg(F.sum(line_amount()).alias("sales"), F.sum("quantity").alias("sold"))
         .join(tracks(store).select("track_id", "genre_id"), "track_id")
         .join(genres(store), "genre_id")
-        .groupBy(F.year("invoice_date").alias("year"), "genre_id", "genre_name")
-        .agg(F.sum(line_amount()).cast(MONEY).alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
+        .groupBy("year", "genre_id", "genre_name")
+        .agg(F.sum("sales").cast(MONEY).alias("revenue"), F.sum("sold").cast("bigint").alias("units"))
     )
     year = Window.partitionBy("year")
     return (
