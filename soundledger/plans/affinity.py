@@ -23,7 +23,7 @@ def _top_pairs(counted: DataFrame, label: str, out: tuple[str, str], k: int) ->
 
 def _sold_tracks(store: Store, *columns: str) -> DataFrame:
     """(invoice_id, columns of the track) of current invoices, each track once."""
-    sold = store.invoice_line.select("invoice_id", "track_id").join(invoices(store), "invoice_id").distinct()
+    sold = store.line_rows().select("invoice_id", "track_id").join(invoices(store), "invoice_id").distinct()
     return sold.join(tracks(store).select("track_id", *columns), "track_id")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from soundledger.plans import customers, geography, quality, retention, sales
 from soundledger.plans import affinity
+from soundledger.plans.common import with_stored_orders
 from soundledger.sources.database import Database
 from soundledger.sources.store import Store
 from soundledger.sources.workspace import new_run_dir
@@ -57,7 +58,7 @@ SUBJECTIVE: tuple[tuple[int, str, Callable[[Store], DataFrame]], ...] = (
 def run_questions(spark: SparkSession, store: Store, questions, target: str) -> DataFrame:
     """Write each report to a table in ``target`` and list them: the question's
     number in its set, report, rows written, and the folder of the table."""
-    tables = Database(spark, target)
+    tables, store = Database(spark, target), with_stored_orders(store)
     listed = []
     for question, name, report in questions:
         written = tables.replace(name, report(store))

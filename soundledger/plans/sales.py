@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from soundledger.functions import MONEY, percent, ratio
 from soundledger.operators.ranking import dense_rank_within, global_rank, small_rank, top_k, top_n_per_group
 from soundledger.plans.common import (
-    LINE_COLS,
     albums,
     artists,
-    distinct_within,
     genres,
     invoice_lines,
     invoices,
     line_amount,
     lines,
+    lines_by_invoice,
     store_job,
     tracks,
 )
@@ -126,7 +125,7 @@ def _genre_units_by_home(store: Store) -> DataFrame:
     """Units per track and home country, with the track's genre. Customers meet
     their invoices, which are fewer than the lines."""
     homes = invoices(store, None, ["customer_id"]).join(store.patron.select("customer_id", "country"), "customer_id")
-    sold = distinct_within(store.invoice_line.select(*LINE_COLS), "invoice_id").join(homes, "invoice_id")
+    sold = lines_by_invoice(store).join(homes, "invoice_id")
     return (
         _per_track(sold, F.sum("quantity").alias("quantity"), by=["country"])
         .join(tracks(store).select("track_id", "genre_id"), "track_id")
