@@ -32,3 +32,8 @@ def test_stored_orders_join_without_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_lines_of_one_country_need_no_second_removal_of_copies(spark):
+    stored = with_stored_orders(_store(spark))
+    assert "Aggregate" not in invoice_lines(stored, "USA")._jdf.queryExecution().optimizedPlan().toString()
