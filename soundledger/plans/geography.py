@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundledger.functions import MONEY, exact_mean
-from soundledger.plans.common import invoice_lines, store_job
+from soundledger.plans.common import invoices, lines_by_invoice, store_job
 from soundledger.plans.customers import buyer_facts
 from soundledger.sources.store import Store
 
@@ -60,11 +60,12 @@ def regional_behavior(store: Store) -> DataFrame:
 def country_spend_profile(store: Store) -> DataFrame:
     """Per home country, over customers with order lines: their number, mean
     spend (invoice totals summed once per line) and mean count of lines with
-    a track, both to 2 places."""
+    a track, both to 2 places. Lines are counted per invoice before they meet it."""
+    per_invoice = lines_by_invoice(store).groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_all"), F.count("track_id").alias("_tracks"))
     per_customer = (
-        invoice_lines(store, None, ["customer_id", "total"])
+        per_invoice.join(invoices(store, None, ["customer_id", "total"]), "invoice_id")
         .groupBy("customer_id")
-        .agg(F.sum("total").cast(MONEY).alias("spend"), F.count("track_id").alias("lines"))
+        .agg(F.sum(F.col("total") * F.col("_all")).cast(MONEY).alias("spend"), F.sum("_tracks").alias("lines"))
         .join(store.patron.select("customer_id", "country"), "customer_id")
     )
     return (

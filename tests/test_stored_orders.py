@@ -1,7 +1,7 @@
 """Reports that run together share one clean copy of the orders."""
 
 from soundledger import Store
-from soundledger.plans import reports
+from soundledger.plans import geography, reports
 from soundledger.plans.common import invoice_lines, with_stored_orders
 from soundledger.sources.store import SCHEMAS
 from tests.fixture_store import ROWS, write_fixture
@@ -37,3 +37,8 @@ def test_stored_orders_join_without_a_shuffle(spark):
 def test_lines_of_one_country_need_no_second_removal_of_copies(spark):
     stored = with_stored_orders(_store(spark))
     assert "Aggregate" not in invoice_lines(stored, "USA")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_country_profile_counts_lines_before_the_join(spark):
+    plan = geography.country_spend_profile(_store(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [invoice_id" in plan
