@@ -3,8 +3,6 @@ the shared working folder and returns it."""
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,23 +49,32 @@ def sales_by_dimensions(store: Store) -> DataFrame:
     country and genre.
 
     An order has one year, country and buyer, so each is counted once by a mark on
-    its first genre. A buyer is marked once for each value of every subset. The marks
-    are summed per combination of all three dimensions, and only these few sums
-    are grouped eight times."""
+    its first line, and once per genre by a mark on that genre's first line. Sums per
+    order would be nearly as many as lines, so none are made. A buyer is marked once
+    for each value of every subset. The marks are summed per combination of all three
+    dimensions, and only these few sums are grouped eight times."""
     sold = invoice_lines(store, invoice_cols=["customer_id", "invoice_date", "billing_country"])
-    per_order = sold.join(tracks(store).select("track_id", "genre_id"), "track_id", "left").groupBy(
-        "invoice_id", "customer_id", F.year("invoice_date").alias("year"), "billing_country", "genre_id"
-    ).agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
-    first_genre = F.row_number().over(Window.partitionBy("invoice_id").orderBy("genre_id")) == 1
-    per_buyer = per_order.withColumn("first", first_genre.cast("int")).groupBy("customer_id", *DIMENSIONS).agg(
-        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
-        F.count(F.lit(1)).alias("genre_orders"), F.sum("first").alias("orders"))
-
-    subsets = [c for n in range(len(DIMENSIONS) + 1) for c in combinations(DIMENSIONS, n)]
-    marks = {",".join(c): F.row_number().over(Window.partitionBy("customer_id", *c).orderBy(
-        *[d for d in DIMENSIONS if d not in c] or ["customer_id"])) == 1 for c in subsets}
-    known = F.col("customer_id").isNotNull()
-    marked = in_all_partitions(per_buyer, "customer_id").select("*", *[(known & mark).cast("int").alias(f"buyers of {c}") for c, mark in marks.items()])
+    sold = sold.join(tracks(store).select("track_id", "genre_id"), "track_id", "left").select(
+        "invoice_id", "customer_id", F.year("invoice_date").alias("year"), "billing_country", "genre_id", "unit_price", "quantity")
+    by_genre = Window.partitionBy("invoice_id").orderBy("genre_id")
+    line, genre_start = F.row_number().over(by_genre), F.rank().over(by_genre)
+    per_buyer = in_all_partitions(sold, "invoice_id").select(
+        "*", (line == 1).cast("int").alias("first"), (line == genre_start).cast("int").alias("first_of_genre")
+    ).groupBy("customer_id", *DIMENSIONS).agg(
+        F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"),
+        F.sum("first_of_genre").alias("genre_orders"), F.sum("first").alias("orders"))
+
+    # Each subset begins one of three orders of the dimensions, so three sorts serve all marks. Turned the other
+    # way, Spark would move marks of fewer dimensions forward and sort again for each.
+    known, marked, marks = F.col("customer_id").isNotNull(), in_all_partitions(per_buyer, "customer_id"), []
+    for i in range(len(DIMENSIONS)):
+        turned = DIMENSIONS[-i:] + DIMENSIONS[:-i]
+        for n in range(min(i, 1), len(DIMENSIONS)):
+            first = F.row_number().over(Window.partitionBy("customer_id", *turned[:n]).orderBy(*turned[n:])) == 1
+            marks.append(",".join(d for d in DIMENSIONS if d in turned[:n]))
+            marked = marked.withColumn(f"buyers of {marks[-1]}", (known & first).cast("int"))
+    marks.append(",".join(DIMENSIONS))
+    marked = marked.withColumn(f"buyers of {marks[-1]}", known.cast("int"))
     sums = ["revenue", "units", "genre_orders", "orders", *[f"buyers of {c}" for c in marks]]
     cells = marked.groupBy(*DIMENSIONS).agg(*[F.sum(c).alias(c) for c in sums])
 

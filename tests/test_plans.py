@@ -72,3 +72,8 @@ def test_distinct_rows_are_sorted_in_all_shuffle_partitions(spark):
 def test_the_cube_groups_sums_and_not_orders(store):
     text = plan(marts.sales_by_dimensions(store))
     assert text.count("Expand") == 1 and "distinct" not in text
+
+
+def test_the_cube_holds_no_sums_per_order_and_sorts_buyers_three_times(store):
+    text = plan(marts.sales_by_dimensions(store))
+    assert "Aggregate(keys=[invoice_id" not in text and text.count("Sort [customer_id") == 3

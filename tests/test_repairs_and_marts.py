@@ -75,6 +75,18 @@ def test_sales_cube_adds_up(spark, store):
     assert len(sums) == 8 and all(total == sums[""] for total in sums.values())
 
 
+def test_sales_cube_counts_orders_without_buyer_or_genre(spark, store):
+    orders = [(10, None, "2024-01-01 00:00:00", 3, "2024-01-02"), (11, 1, "2024-01-01 00:00:00", 1, "2024-01-02")]
+    sold = [(1, 10, 100, "0.50", 2), (2, 10, 100, "0.50", None), (3, 10, None, "0.50", 1), (4, 11, 100, "1.00", 1), (4, 11, 100, "1.00", 1)]
+    given = store.replace(
+        invoice=fill(spark, store.invoice, orders, "invoice_id", "customer_id", "invoice_date", "total", "recorded_at"),
+        invoice_line=fill(spark, store.invoice_line, sold, "invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity"))
+    got = {(r.grouped_by, r.genre_id): (r.revenue, r.units, r.orders, r.buyers) for r in marts.sales_by_dimensions(given).collect()}
+    assert got["", None] == (D("2.50"), 4, 2, 1)
+    assert got["genre_id", 1] == (D("2.00"), 3, 2, 1)
+    assert got["genre_id", None] == (D("0.50"), 1, 1, 0)
+
+
 def test_discount_of_the_first_order_decides(spark, store):
     # Customer 1 has two invoices at the same time: the smaller id counts. Customer 2 got the discount later.
     orders = [(11, 1, "2024-01-01 00:00:00", 5, "2024-01-02"), (10, 1, "2024-01-01 00:00:00", 3, "2024-01-02"),
